@@ -80,12 +80,13 @@ def delivery_order(df: DataFrame) -> list[Column]:
     ]
 
 
-def latest_delivery(df: DataFrame, keys: Sequence[str] = ("ticker",)) -> DataFrame:
+def latest_delivery(df: DataFrame, keys: Sequence[str] = ("ticker",), dedupe: bool = True) -> DataFrame:
     """One row per key and row_date: exact repeats once, the latest delivery winning.
 
-    `df` carries row_date, file_date and the series columns (see `dated_quotes`).
+    `df` carries row_date, file_date and the series columns (see `dated_quotes`);
+    `dedupe=False` when the caller already collapsed exact repeats.
     """
-    unique = df.dropDuplicates()
+    unique = df.dropDuplicates() if dedupe else df
     w = Window.partitionBy(*keys).orderBy(*delivery_order(unique))
     nxt = F.lead("row_date").over(w)
     return unique.withColumn("_next_day", nxt).where(~F.col("_next_day").eqNullSafe(F.col("row_date"))).drop(
