@@ -24,7 +24,7 @@ from tickframe.operators.volume import (
     typed_history,
 )
 from tickframe.schemas import HISTORY_SCHEMA, TYPED_HISTORY_SCHEMA
-from tickframe.session import run_dir, use_utc
+from tickframe.session import run_dir, use_utc, ship_package
 from tickframe.sources.tables import read_stored
 
 DEFAULT_COUNTRY = "usa"
@@ -241,6 +241,7 @@ def volume_regressions(features: DataFrame) -> DataFrame:
         aggs.append(F.sum(F.col(f"d_{a}") * F.col("d_log_returns")).alias(f"s_{names[a]}_y"))
     aggs.append(F.sum(F.col("d_log_returns") * F.col("d_log_returns")).alias("s_y_y"))
     sums = centred.groupBy("ticker").agg(*aggs)
+    ship_package(features.sparkSession)
     return sums.mapInPandas(_solve_fits, _REGRESSION_SCHEMA)
 
 

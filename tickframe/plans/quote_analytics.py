@@ -179,7 +179,7 @@ def session_gaps(quotes: DataFrame, min_days: int = 1) -> DataFrame:
     return (
         gaps.join(starts, F.col("s_no") == F.col("prev_no") + 1)
         .join(ends, F.col("e_no") == F.col("day_no") - 1)
-        .select("ticker", "gap_start", "gap_end", (F.col("day_no") - F.col("prev_no") - 1).alias("missed_days"))
+        .select("ticker", "gap_start", "gap_end", (F.col("day_no") - F.col("prev_no") - 1).cast("bigint").alias("missed_days"))
     )
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import tempfile
 import uuid
 
@@ -39,3 +40,25 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 def table_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Makes this package importable by the Python workers, once per Spark application.
+
+    Jobs that run Python on executors (Arrow decoders, per-group solves) need
+    it there; a cluster normally ships it with --py-files, and this covers
+    sessions started without that.
+    """
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    package = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="tickframe-pkg-")
+    archive = shutil.make_archive(
+        os.path.join(folder, "tickframe"), "zip", root_dir=os.path.dirname(package), base_dir="tickframe"
+    )
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(app)

@@ -24,6 +24,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.session import ship_package
+
 # Suffixes read_table understands, longest first, and the format each one picks.
 SUFFIX_FORMATS = [(".csv.gz", "csv"), (".csv", "csv"), (".parquet", "parquet"), (".feather", "feather")]
 
@@ -145,6 +147,7 @@ def feather_schema(spark: SparkSession, path: str, glob: str = "*.feather") -> T
     import pyarrow as pa
     from pyspark.sql.pandas.types import from_arrow_schema
 
+    ship_package(spark)
     found = (
         _binary_files(spark, path, glob)
         .select("content")
@@ -167,6 +170,7 @@ def scan_feather(
     `schema` the first file's schema is used for all of them.
     """
     schema = schema or feather_schema(spark, path, glob)
+    ship_package(spark)
     files = _binary_files(spark, path, glob).select("path", "content")
     out = T.StructType(schema.fields + [T.StructField("path", T.StringType())])
     return files.mapInArrow(_feather_decoder(schema), out)
