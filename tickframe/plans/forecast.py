@@ -119,3 +119,8 @@ def next_return_from_volume(spark: SparkSession, base: str, train_share: float =
     features = split_by_time(forecast_features(_history(spark, base)).checkpoint(), train_share)
     fit = fit_least_squares(features.where(F.col("split") == "train"))
     return predict(features, fit).select(*OUTPUT)
+
+
+def next_return_scores(spark: SparkSession, base: str, train_share: float = 0.8) -> DataFrame:
+    """How well the next-return model does on its training rows and on the held-out later rows."""
+    return held_out_scores(next_return_from_volume(spark, base, train_share))
