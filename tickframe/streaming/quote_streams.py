@@ -80,9 +80,14 @@ def read_quote_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 
 
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replaces partition batch_id=N of the log at `path` with `df`."""
+    """Replaces partition batch_id=N of the log at `path` with `df`.
+
+    The rebalance hint lets adaptive execution size the files, so a batch of
+    many small delivery files does not become as many small log files.
+    """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
