@@ -27,6 +27,8 @@ and the stream restarts from its checkpoint without loss or repeats.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +42,7 @@ from tickframe.operators.sizing import broadcast_if_small
 from tickframe.plans.quote_features import feature_table
 from tickframe.plans.quote_ingest import CLEAN_COLUMNS, quarantine_reason
 from tickframe.schemas import QUOTE_SCHEMA
+from tickframe.session import shared_dir
 
 # Calendar days before a ticker's earliest changed row that are read as context.
 # 60 rows are about 84 weekdays; a ticker with fewer rows in this span but an
@@ -201,7 +204,11 @@ def context_bounds(spark: SparkSession, tables: QuoteTables, batch_rows: DataFra
     changed = batch_rows.groupBy("ticker").agg(F.min("row_date").alias("from_date"))
     changed = broadcast_if_small(changed)
     horizon = F.date_sub(F.col("from_date"), CONTEXT_DAYS)
+    # A literal lower bound reaches the Parquet scan, so row groups of older batches are skipped.
+    earliest = batch_rows.agg(F.min("row_date")).first()[0]
     history = _series_rows(deliveries(spark, tables)).select("ticker", "row_date")
+    if earliest is not None:
+        history = history.where(F.col("row_date") >= F.lit(earliest - dt.timedelta(days=CONTEXT_DAYS)))
     in_span = (
         history.join(changed, "ticker")
         .where((F.col("row_date") >= horizon) & (F.col("row_date") < F.col("from_date")))
@@ -231,10 +238,15 @@ def feature_batch(spark: SparkSession, tables: QuoteTables):
         _write_batch(typed_deliveries(batch), tables.deliveries, batch_id)
         written = deliveries(spark, tables).where(F.col("batch_id") == batch_id)
         batch_rows = _series_rows(written)
-        bounds = broadcast_if_small(context_bounds(spark, tables, batch_rows))
+        shared_dir(spark)
+        # One row per ticker of the batch, used three times: computed once and checkpointed.
+        bounds = broadcast_if_small(context_bounds(spark, tables, batch_rows).checkpoint())
+        lo, whole = bounds.agg(F.min("read_from"), F.max(F.col("read_from").isNull().cast("int"))).first()
+        history = _series_rows(deliveries(spark, tables))
+        if lo is not None and not whole:
+            history = history.where(F.col("row_date") >= F.lit(lo))
         rows = (
-            _series_rows(deliveries(spark, tables))
-            .join(bounds, "ticker")
+            history.join(bounds, "ticker")
             .where(F.col("read_from").isNull() | (F.col("row_date") >= F.col("read_from")))
             .drop("reason", "batch_id", "read_from")
         )
