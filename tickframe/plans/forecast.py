@@ -16,7 +16,7 @@ time: the earliest `train_share` of dates (an approximate percentile) train
 the model, the later rows are held out. The model is one least-squares fit
 for all tickers, solved from covariances that Spark aggregates in a single
 pass with a map-side partial step, so no ticker or date is gathered anywhere;
-only the 3 x 3 solve runs on the driver. Predictions are a column expression.
+only the 3 x 3 solve runs on the Spark driver. Predictions are a column expression.
 """
 
 from __future__ import annotations

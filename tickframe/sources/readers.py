@@ -7,7 +7,7 @@
 * `scan_feather` reads a folder of Feather (Arrow IPC) files. Spark has no
   Feather source, so the files are listed and loaded by Spark's binary-file
   source and decoded on the executors with Arrow, one file per row; the
-  rows never pass through the driver.
+  rows never pass through the Spark driver.
 * `scan_drifting_csv` reads a folder of CSV files whose column order differs
   between files. Spark's CSV reader matches columns by position, so every
   file's header is found first (a distributed scan of each file's first line),
