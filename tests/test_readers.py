@@ -133,3 +133,10 @@ def test_drifting_scan_equals_a_plain_read_without_drift(spark, scratch):
     _write_csv(quotes, f"{scratch}/one", "gzip")
     df = scan_drifting_csv(spark, scratch, QUOTE_SCHEMA)
     assert _rows(df) == _rows(quotes)
+
+
+def test_unknown_header_names_fail(spark, scratch):
+    quotes = spark.createDataFrame([_quote("AAAAA", "2015-01-02", 5.0, "prices/20150102.prices.csv.gz")], QUOTE_SCHEMA)
+    _write_csv(quotes.withColumnRenamed("close", "last"), f"{scratch}/renamed", "gzip")
+    with pytest.raises(ValueError, match="outside the schema"):
+        scan_drifting_csv(spark, scratch, QUOTE_SCHEMA, align_by_name=True)
