@@ -120,7 +120,10 @@ def market_betas(quotes: DataFrame, rows: int = BETA_ROWS) -> DataFrame:
     market_beta is covar_samp / var_samp of the ticker's and the market's
     returns over the `rows` rows ending here, NULL unless all of them have both.
     """
-    daily = add_return_features(quote_series(quotes), features=["simple_return"])
+    # Both uses read the same projection, so Spark reuses the series' shuffles instead of repeating them.
+    daily = add_return_features(quote_series(quotes), features=["simple_return"]).select(
+        "ticker", "row_date", "simple_return"
+    )
     market = daily.groupBy("row_date").agg(F.avg("simple_return").alias("market_return"))
     joined = daily.join(broadcast_if_small(market), "row_date")
     w = Window.partitionBy("ticker").orderBy("row_date").rowsBetween(-(rows - 1), Window.currentRow)
