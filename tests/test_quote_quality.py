@@ -32,7 +32,6 @@ def test_ingest_matches_sql_and_quarantines(spark, odd, scratch):
     reasons = {r[0] for r in quarantine.select("reason").distinct().collect()}
     assert "missing_ticker" in reasons and "bad_date" in reasons
     assert any(p.startswith("file_date=") for p in os.listdir(os.path.join(scratch, "clean")))
-    assert df.where("ticker = 'NA'").count() >= 0
 
 
 def test_ingest_rejects_a_mismatched_schema(spark, sf001):

@@ -74,4 +74,5 @@ def test_bad_curves_give_no_rate_and_a_reason(spark):
 
 def test_lookup_plan_broadcasts_segments(spark, sf001):
     plan = rj.zero_rate_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in plan or "BroadcastNestedLoopJoin" not in plan
+    assert "BroadcastHashJoin" in plan
+    assert "NestedLoop" not in plan

@@ -58,7 +58,7 @@ def with_header(rows: DataFrame, split: DataFrame) -> DataFrame:
 
 def _value(name: str) -> Column:
     idx = F.array_position("names", F.lit(name))
-    raw = F.when(idx > 0, F.element_at("fields", idx.cast("int")))
+    raw = F.when(idx > 0, F.try_element_at("fields", idx.cast("int")))
     return F.trim(raw).try_cast("double")
 
 
@@ -112,7 +112,7 @@ def lines_of_text(text_files: DataFrame) -> DataFrame:
 
     Each file is one value, so use it for files that fit in a task, as factor files do.
     """
-    exploded = text_files.select("file_name", F.posexplode(F.split("value", "\n")).alias("i", "line"))
-    return exploded.select("file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line").where(
-        ~((F.col("line") == "") & (F.col("i") == F.max("i").over(Window.partitionBy("file_name"))))
+    lines = F.split(F.regexp_replace("value", r"\n\z", ""), "\n")
+    return text_files.select("file_name", F.posexplode(lines).alias("i", "line")).select(
+        "file_name", (F.col("i") + 1).cast("bigint").alias("line_no"), "line"
     )

@@ -20,7 +20,8 @@ def _listing(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _last_date(listing: DataFrame):
-    return calendar_bounds(listing).first()["last_date"]
+    """The last file's date, or the calendar's floor when there is no file."""
+    return calendar_bounds(listing).first()["last_date"] or CALENDAR_FLOOR
 
 
 def price_file_calendar(spark: SparkSession, base: str) -> DataFrame:

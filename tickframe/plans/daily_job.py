@@ -16,17 +16,20 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tickframe.functions import file_date
 from tickframe.operators.returns import RETURN_FEATURES, add_return_features
 from tickframe.operators.series import dated_quotes, latest_delivery
 from tickframe.plans.quote_features import PANEL_INPUTS, feature_table
 from tickframe.plans.quote_sql import PANEL_COLUMNS_SQL, dated_quotes_sql, features_sql, latest_delivery_sql
-from tickframe.session import run_dir, shared_dir
+from tickframe.session import path_exists, run_dir, shared_dir
+from tickframe.sources.csv_options import CSV_READ
 from tickframe.sources.calendar import CALENDAR_FLOOR, PRICE_FOLDER, _as_date, check_range, dated_files, list_files
 from tickframe.sources.daily_files import (
     PARTITION,
@@ -66,12 +69,18 @@ def lookback_rows(
     tickers: Sequence[str] | None = None,
     lookback_days: int = LOOKBACK_DAYS,
 ) -> DataFrame:
-    """Dated quote rows delivered in files dated [start - lookback, end], optionally for some tickers."""
-    df = dated_quotes(quotes, CARRIED)
+    """Dated quote rows delivered in files dated [start - lookback, end], optionally for some tickers.
+
+    The files are found in a scan of their one column; naming them in a filter
+    lets a stored table skip the row groups of other files.
+    """
+    lo = start - dt.timedelta(days=lookback_days)
+    in_range = file_date("source_file").between(F.lit(lo), F.lit(end))
+    names = [r[0] for r in quotes.select("source_file").where(in_range).distinct().collect()]
+    df = dated_quotes(quotes.where(F.col("source_file").isin(names)), CARRIED)
     if tickers is not None:
         df = df.where(F.col("ticker").isin(list(tickers)))
-    lo = start - dt.timedelta(days=lookback_days)
-    return df.where(F.col("file_date").between(F.lit(lo), F.lit(end)))
+    return df
 
 
 def daily_features(
@@ -164,7 +173,7 @@ def daily_price_features(
     check_lookback(read_stored(spark, base, "price_files"), run_date)
     output = output or run_dir(spark, "daily_price_features")
     target = write_day_csv(daily_features(quotes, run_date, run_date, tickers), output, run_date)
-    return spark.read.schema(FEATURE_SCHEMA).option("header", True).csv(target)
+    return spark.read.schema(FEATURE_SCHEMA).options(**CSV_READ).csv(target)
 
 
 def daily_features_all_tickers(spark: SparkSession, base: str, run_date=None, output: str | None = None) -> DataFrame:
@@ -173,7 +182,7 @@ def daily_features_all_tickers(spark: SparkSession, base: str, run_date=None, ou
     run_date = _as_date(run_date) if run_date is not None else latest_file_date(quotes)
     output = output or run_dir(spark, "daily_features_all_tickers")
     target = write_day_csv(daily_features(quotes, run_date, run_date, None), output, run_date)
-    return spark.read.schema(FEATURE_SCHEMA).option("header", True).csv(target)
+    return spark.read.schema(FEATURE_SCHEMA).options(**CSV_READ).csv(target)
 
 
 def daily_price_features_range(
@@ -216,7 +225,8 @@ def backfill_daily_features(
     Each run date goes to its own partition as gzip CSV with header; only the
     partitions of the dates run are replaced. Completed dates are recorded in
     `<output>/_completed`, so a stopped job resumes with the dates still
-    pending and a second run finds nothing to do. Work is done in chunks of
+    pending and a second run finds nothing to do. A date last run for other
+    tickers counts as pending. Work is done in chunks of
     `chunk_days` run dates, one Spark job each, so a stop loses at most one
     chunk. Returns the dates run.
     """
@@ -235,29 +245,22 @@ def backfill_daily_features(
         write_daily_partitions(result, output_folder)
         with_rows = {r[0] for r in result.select("date").distinct().collect()}
         _clear_empty_days(spark, output_folder, [d for d in chunk if d not in with_rows])
-        marks = spark.createDataFrame([(d, key) for d in chunk], "run_date date, job_key string")
+        marks = spark.createDataFrame([(d, key, time.time_ns()) for d in chunk], "run_date date, job_key string, marked_ns long")
         marks.write.mode("append").parquet(manifest)
     return pending
 
 
 def _completed_days(spark: SparkSession, manifest: str, key: str) -> set[dt.date]:
-    if not _exists(spark, manifest):
+    if not path_exists(spark, manifest):
         return set()
-    marks = spark.read.parquet(manifest).where(F.col("job_key") == key)
-    return {r["run_date"] for r in marks.select("run_date").distinct().collect()}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return bool(p.getFileSystem(conf).exists(p))
+    newest = spark.read.parquet(manifest).groupBy("run_date").agg(F.max_by("job_key", "marked_ns").alias("job_key"))
+    return {r["run_date"] for r in newest.where(F.col("job_key") == key).collect()}
 
 
 def _clear_empty_days(spark: SparkSession, folder: str, days: Sequence[dt.date]) -> None:
     """Run dates without rows must not keep output of an earlier run: an existing folder gets a header-only file."""
     for d in days:
-        if _exists(spark, day_folder(folder, d)):
+        if path_exists(spark, day_folder(folder, d)):
             write_day_csv(spark.createDataFrame([], FEATURE_SCHEMA), folder, d)
 
 

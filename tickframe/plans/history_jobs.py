@@ -101,14 +101,18 @@ def default_slice(history: DataFrame, country: str = DEFAULT_COUNTRY) -> tuple[s
         .orderBy(F.desc("n"), "ticker")
         .first()
     )
+    if top is None:
+        return "", dt.date(1, 1, 1), dt.date(9999, 12, 31)
     year = top["last"].year - 1
     return top["ticker"], dt.date(year, 1, 1), dt.date(year, 12, 31)
 
 
 def _sliced(spark, base, country, ticker, lo, hi) -> DataFrame:
     history = _history(spark, base)
-    if ticker is None:
-        ticker, lo, hi = default_slice(history, country)
+    if ticker is None or lo is None or hi is None:
+        own = history if ticker is None else history.where(F.col("ticker") == ticker)
+        usual = default_slice(own, country)
+        ticker, lo, hi = (given if given is not None else default for given, default in zip((ticker, lo, hi), usual))
     return feature_slice(country_features(history, country), ticker, lo, hi)
 
 
@@ -242,7 +246,9 @@ def volume_regressions(features: DataFrame) -> DataFrame:
     aggs.append(F.sum(F.col("d_log_returns") * F.col("d_log_returns")).alias("s_y_y"))
     sums = centred.groupBy("ticker").agg(*aggs)
     ship_package(features.sparkSession)
-    return sums.mapInPandas(_solve_fits, _REGRESSION_SCHEMA)
+    fits = sums.mapInPandas(_solve_fits, _REGRESSION_SCHEMA)
+    every = features.select("ticker").distinct().join(fits, "ticker", "left")
+    return every.withColumn("rows", F.coalesce("rows", F.lit(0).cast("bigint")))
 
 
 def volume_return_regression(spark: SparkSession, base: str, country: str = DEFAULT_COUNTRY) -> DataFrame:

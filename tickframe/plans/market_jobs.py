@@ -106,10 +106,15 @@ def factor_exposures_of(monthly: DataFrame, factors: DataFrame, min_months: int
     )
 
 
-def factor_exposures(spark: SparkSession, base: str, min_months: int = 12) -> DataFrame:
-    """Loadings of every ticker's monthly excess returns on the market, size and value factors of each factor file."""
+def factor_exposures(spark: SparkSession, base: str, min_months: int = 12, file_name: str | None = None) -> DataFrame:
+    """Loadings of every ticker's monthly excess returns on the market, size and value factors of one factor file.
+
+    The default is the first factor file by name.
+    """
     monthly = monthly_returns(read_stored(spark, base, "quotes"))
-    factors = monthly_rows(read_stored(spark, base, "factor_lines"))
+    lines = read_stored(spark, base, "factor_lines")
+    file_name = file_name or lines.agg(F.min("file_name")).first()[0]
+    factors = monthly_rows(lines.where(F.col("file_name") == file_name))
     return factor_exposures_of(monthly, factors, min_months)
 
 

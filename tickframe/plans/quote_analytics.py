@@ -29,8 +29,8 @@ def _quotes(spark: SparkSession, base: str) -> DataFrame:
 
 
 def write_feature_history(features: DataFrame, folder: str) -> None:
-    """Writes the feature history as Parquet partitioned by row date, one file per date."""
-    features.repartition("date").write.mode("overwrite").partitionBy("date").parquet(folder)
+    """Writes the feature history as Parquet partitioned by row date; large dates are split over tasks."""
+    features.hint("rebalance", "date").write.mode("overwrite").partitionBy("date").parquet(folder)
 
 
 def panel_return_features(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:
@@ -147,7 +147,7 @@ def group_daily_returns(quotes: DataFrame, exchanges: DataFrame) -> DataFrame:
     """
     featured = add_return_features(quote_series(quotes, ["exchange_code"]), features=["simple_return"])
     groups = broadcast_if_small(exchange_groups(exchanges))
-    joined = featured.join(groups, "exchange_code")
+    joined = featured.where(F.col("simple_return").isNotNull()).join(groups, "exchange_code")
     return joined.groupBy("exchange_group", F.col("row_date").alias("date")).agg(
         F.count("simple_return").alias("tickers"),
         F.avg("simple_return").alias("mean_simple_return"),
@@ -243,7 +243,7 @@ EXCHANGE_GROUP_DAILY_RETURNS_SQL = series_with_features_sql(["exchange_code"]) +
 , groups AS (SELECT DISTINCT exchange_group, exchange_code FROM exchanges WHERE exchange_group IS NOT NULL)
 SELECT g.exchange_group, f.row_date AS date, count(f.simple_return) AS tickers,
        avg(f.simple_return) AS mean_simple_return
-FROM featured f JOIN groups g ON f.exchange_code = g.exchange_code
+FROM featured f JOIN groups g ON f.exchange_code = g.exchange_code WHERE f.simple_return IS NOT NULL
 GROUP BY g.exchange_group, f.row_date"""
 
 TICKER_SESSION_GAPS_SQL = f"""

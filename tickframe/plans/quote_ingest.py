@@ -4,8 +4,8 @@ The clean table has one row per ticker and row date: the row from the
 latest delivery (see `tickframe.operators.series`), NaN as NULL, industry_tag
 renamed industry, with the row date as `date` and the file's date as
 `file_date`. Rows that cannot be keyed go to a quarantine table with the
-reason. The clean table is written partitioned by file_date, so a job that
-needs a lookback of deliveries reads only those partitions.
+reason. The clean table is written partitioned by file_date and holds the newest
+version of each row only; a later load merges into it.
 """
 
 from __future__ import annotations
@@ -17,7 +17,8 @@ from pyspark.sql import types as T
 from tickframe.functions import row_date
 from tickframe.operators.series import latest_delivery
 from tickframe.schemas import HISTORY_SCHEMA, QUOTE_SCHEMA
-from tickframe.session import run_dir
+from tickframe.session import path_exists, run_dir
+from tickframe.sources.csv_options import CSV_READ, CSV_WRITE
 from tickframe.sources.daily_files import read_daily_csv
 from tickframe.sources.tables import read_stored
 from tickframe.operators.series import dated_quotes
@@ -102,19 +103,46 @@ def split_quotes(quotes: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def write_clean(clean: DataFrame, quarantine: DataFrame, folder: str) -> tuple[str, str]:
-    """Writes `<folder>/clean` partitioned by file_date and `<folder>/quarantine`; returns both paths."""
+    """Writes `<folder>/clean` partitioned by file_date and `<folder>/quarantine`; returns both paths.
+
+    An existing clean table keeps one row per ticker and date: of its row and the
+    loaded one, the latest delivery stays, and only the partitions of such rows
+    are written again. `quarantine` holds the rejects of the last load.
+    """
     clean_path, quarantine_path = f"{folder}/clean", f"{folder}/quarantine"
+    emptied = []
+    if path_exists(clean.sparkSession, clean_path):
+        clean, emptied = _merged(clean, clean_path)
     (
-        clean.repartition("file_date")
+        clean.hint("rebalance", "file_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("file_date")
         .parquet(clean_path)
     )
+    for day in emptied:
+        no_rows = clean.sparkSession.createDataFrame([], CLEAN_SCHEMA).drop("file_date")
+        no_rows.write.mode("overwrite").parquet(f"{clean_path}/file_date={day}")
     quarantine.write.mode("overwrite").parquet(quarantine_path)
     return clean_path, quarantine_path
 
 
+def _merged(loaded: DataFrame, clean_path: str) -> tuple[DataFrame, list[str]]:
+    """The new content of every partition that `loaded` touches, and the partitions left without rows."""
+    spark = loaded.sparkSession
+    staged = run_dir(spark, "quote_merge")
+    loaded.write.parquet(f"{staged}/loaded")
+    loaded, old = spark.read.schema(CLEAN_SCHEMA).parquet(f"{staged}/loaded"), read_clean(spark, clean_path)
+    met = old.join(loaded.select("ticker", "date"), ["ticker", "date"], "left_semi")
+    touched = loaded.select("file_date").union(met.select("file_date")).distinct()
+    both = old.unionByName(loaded).withColumn("row_date", F.col("date"))
+    latest = latest_delivery(both).select(*CLEAN_COLUMNS).join(touched, "file_date", "left_semi")
+    latest.select(*CLEAN_COLUMNS).write.parquet(f"{staged}/merged")
+    merged = spark.read.schema(CLEAN_SCHEMA).parquet(f"{staged}/merged")
+    emptied = touched.join(merged.select("file_date"), "file_date", "left_anti").collect()
+    return merged, [str(r["file_date"]) for r in emptied]
+
+
 def read_clean(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
@@ -150,10 +178,7 @@ def export_daily_csv(quotes: DataFrame, folder: str) -> None:
         out.repartition("file_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("header", True)
-        .option("compression", "gzip")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
+        .options(**CSV_WRITE)
         .partitionBy("file_date")
         .csv(folder)
     )
@@ -162,7 +187,7 @@ def export_daily_csv(quotes: DataFrame, folder: str) -> None:
 def read_exported_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Reads an exported folder back under the quote schema plus the file_date partition text."""
     schema = T.StructType(QUOTE_SCHEMA.fields + [T.StructField("file_date", T.StringType())])
-    return spark.read.schema(schema).option("header", True).option("multiLine", True).csv(folder)
+    return spark.read.schema(schema).options(**CSV_READ).csv(folder)
 
 
 def daily_csv_export(spark: SparkSession, base: str, output: str | None = None) -> DataFrame:

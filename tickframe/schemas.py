@@ -53,8 +53,10 @@ ZERO_CURVE_SCHEMA = T.StructType(
     ]
 )
 
-# Column renames applied when daily quotes become a feature table.
-QUOTE_RENAMES = {"stock splits": "stock_splits", "industry_tag": "industry"}
+# Column names that the vendor's files use, and ours.
+VENDOR_NAMES = {"stock splits": "stock_splits"}
+# Texts that stand for a missing number in the vendor's files.
+MISSING_TOKENS = ["NA", "N/A", "n/a", "NaN", "nan", "NULL", "null", "None"]
 # Columns the daily feature job drops.
 QUOTE_DROPPED = ["country", "brand_name"]
 

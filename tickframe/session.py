@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import tempfile
 import uuid
@@ -21,11 +22,13 @@ def use_utc(spark: SparkSession) -> None:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, named by spark.checkpoint.dir.
 
-    Only when the session names none (a local run or a test) is a fresh local
-    folder made and recorded as the checkpoint folder.
+    Only when a local session names none is a fresh local folder made and
+    recorded as the checkpoint folder; on a cluster the setting is required.
     """
     path = spark.conf.get(CHECKPOINT_KEY, None) or spark.sparkContext.getCheckpointDir()
     if not path:
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise RuntimeError(f"set {CHECKPOINT_KEY} to a folder that the driver and all executors share")
         path = tempfile.mkdtemp(prefix="tickframe-")
         spark.conf.set(CHECKPOINT_KEY, path)
     if not spark.sparkContext.getCheckpointDir():
@@ -33,6 +36,11 @@ def shared_dir(spark: SparkSession) -> str:
     return path.rstrip("/")
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder for one run of a job, inside the shared folder."""
     return f"{shared_dir(spark)}/{job}/{uuid.uuid4().hex}"

@@ -111,7 +111,7 @@ def check_range(
     bounds = calendar_bounds(listing, **kw).first()
     first, last = bounds["first_date"], bounds["last_date"]
     if start < floor or last is None or end > last:
-        message = f"Can't create date ranges outside [{first}, {last}] (floor {floor}); requested [{start}, {end}]"
+        message = f"{start} to {end} reaches beyond the price files, which run from {first} to {last} (earliest allowed start: {floor})"
         if policy == "raise":
             raise ValueError(message)
         warnings.warn(message, CalendarRangeWarning, stacklevel=2)

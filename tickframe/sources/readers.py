@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.session import ship_package
+from tickframe.sources.csv_options import CSV_READ
 
 # Suffixes read_table understands, longest first, and the format each one picks.
 SUFFIX_FORMATS = [(".csv.gz", "csv"), (".csv", "csv"), (".parquet", "parquet"), (".feather", "feather")]
@@ -50,9 +51,7 @@ def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -
     """
     return (
         spark.read.schema(schema)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
+        .options(**CSV_READ)
         .option("recursiveFileLookup", True)
         .csv(path)
     )

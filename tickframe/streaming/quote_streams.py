@@ -44,6 +44,7 @@ from tickframe.operators.sizing import broadcast_if_small
 from tickframe.plans.quote_features import feature_table
 from tickframe.plans.quote_ingest import CLEAN_COLUMNS, quarantine_reason
 from tickframe.schemas import QUOTE_SCHEMA
+from tickframe.sources.csv_options import CSV_READ
 from tickframe.session import shared_dir
 
 # Calendar days before a ticker's earliest changed row that are read as context.
@@ -73,9 +74,7 @@ def read_quote_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
     """
     return (
         spark.readStream.schema(QUOTE_SCHEMA)
-        .option("header", True)
-        .option("enforceSchema", False)
-        .option("mode", "FAILFAST")
+        .options(**CSV_READ)
         .option("recursiveFileLookup", True)
         .option("pathGlobFilter", "*.csv*")
         .option("maxFilesPerTrigger", max_files_per_trigger)
