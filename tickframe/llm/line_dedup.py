@@ -24,10 +24,14 @@ EDIT_MIN_WORDS = 8
 
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, words) for every line with words; NULL ids and texts have none."""
+    """(doc_id, line_no, line) for every line with words; NULL ids and texts have none."""
     lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    words = F.split(F.trim(F.regexp_replace(F.lower("line"), r"\s+", " ")), " ")
-    return lines.where("doc_id IS NOT NULL").select("doc_id", "line_no", words.alias("words")).where("words[0] <> '' OR size(words) > 1")
+    return lines.where(F.col("doc_id").isNotNull() & F.col("line").rlike(r"\S"))
+
+
+def _words() -> Column:
+    """The words of a line with at least one, lower-cased."""
+    return F.split(F.btrim(F.lower("line"), F.lit(" \t\r\f\x0b")), r"\s+").alias("words")
 
 
 def _half_keys() -> Column:
@@ -57,7 +61,8 @@ def near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     keys = distinct.where("halves IS NOT NULL").select("k1", "k2", "first", F.explode("halves").alias("half"))
     shared = keys.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     suspects = stored(keys.join(shared, "half", "left_semi").select("k1", "k2", "first.*").distinct(), "suspect_lines")
-    texts = stored(_lines(documents).join(broadcast_if_small(suspects), ["doc_id", "line_no"]), "suspect_texts")
+    texts = _lines(documents).join(broadcast_if_small(suspects), ["doc_id", "line_no"])
+    texts = stored(texts.select("k1", "k2", "doc_id", "line_no", _words()), "suspect_texts")
 
     words = texts.select("k1", "k2", "doc_id", "line_no", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
     line = Window.partitionBy("k1", "k2").orderBy("i")
@@ -99,7 +104,7 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     The first occurrence in (doc_id, line_no) order stays, unless an earlier
     different line is within one word of it.
     """
-    keyed = _lines(documents).select(
+    keyed = _lines(documents).select("doc_id", "line_no", _words()).select(
         "doc_id", "line_no", F.xxhash64("words").alias("k1"), F.xxhash64(F.lit(1), "words").alias("k2"), _half_keys().alias("halves")
     )
     distinct = keyed.groupBy("k1", "k2").agg(
