@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.session import ship_package
+from tickframe.llm.workers import prepare_workers
 
 # Fields of an ARC record's header line, by version.
 ARC_FIELDS = {
@@ -130,7 +130,7 @@ def convert_arc_files(spark: SparkSession, source: str, target: str) -> None:
     A file is read by one task. Ties among the latest captures of a payload go
     to the larger record id. A folder without records gives no WARC records.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(source).select("path", "content")
     described = files.mapInArrow(partial(_converted, payloads=False), _RECORD).select("record_id", "date", "payload_digest", "payload_bytes")
     latest = described.groupBy("payload_digest", "payload_bytes").agg(F.max(F.struct("date", "record_id")).getField("record_id").alias("refers_to"))
@@ -178,7 +178,7 @@ def read_warc_files(spark: SparkSession, source: str, payloads: bool = True) ->
     `http` holds the archived HTTP header; `payload` is NULL for revisits, and
     for all records when `payloads` is false.
     """
-    ship_package(spark)
+    prepare_workers(spark)
     files = spark.read.format("binaryFile").load(source).select("content")
     schema = "record_id string, record_type string, refers_to string, uri string, date string, payload_digest string, http string, payload binary"
     return files.mapInArrow(partial(_read, payloads=payloads), schema)

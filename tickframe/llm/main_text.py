@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.session import ship_package
+from tickframe.llm.workers import prepare_workers
 
 # Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|svg|title|iframe|object"
@@ -192,6 +192,6 @@ def _extracted(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.R
 
 def extract_main_text(pages: DataFrame, model: Model) -> DataFrame:
     """(page_id, url, text, n_chars) for every row of `pages`; NULL or empty html gives an empty text."""
-    ship_package(pages.sparkSession)
+    prepare_workers(pages.sparkSession)
     rows = pages.select(F.col("page_id").cast("long"), F.col("url").cast("string"), F.col("html").cast("string"))
     return rows.mapInArrow(partial(_extracted, model=model), "page_id long, url string, text string, n_chars long")

@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.components import connected_components
 from tickframe.llm.shingles import shingle_sets
 from tickframe.llm.stored import stored
-from tickframe.session import ship_package
+from tickframe.llm.workers import prepare_workers
 
 TREES = 16
 DEPTH = 6
@@ -149,7 +149,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     similarity of at least `percent` hundredths; component_id is the smallest
     doc_id reachable over links, and kept marks the document that has it.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(partial(_signed, k=k), _SIGNED), "signatures")
     members = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("n_shingles", "sum", "mix")

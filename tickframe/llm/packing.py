@@ -21,9 +21,9 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.session import ship_package
+from tickframe.llm.workers import prepare_workers
 
-BLOCK_TOKENS = 4_000_000
+BLOCK_TOKENS = 2_000_000
 
 # The pre-tokenisation pattern of byte-level BPE vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -143,7 +143,7 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
     by row; an empty table gives no rows.
     """
     spark = documents.sparkSession
-    ship_package(spark)
+    prepare_workers(spark)
     with open(tokenizer_path, "rb") as file:
         vocabulary = spark.sparkContext.broadcast(file.read())
     texts = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))

@@ -22,7 +22,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.session import ship_package
+from tickframe.llm.shingles import text_slabs
+from tickframe.llm.workers import prepare_workers
 
 WIDTH, STRIDE, HALF_CHUNK = 8, 4, 32
 EMBEDDED, FILTERS, FEATURES = 6, 16, 24
@@ -30,7 +31,7 @@ EMBEDDED, FILTERS, FEATURES = 6, 16, 24
 SAMPLE_ROWS, SAMPLE_CHARS = 4000, 100_000
 EPOCHS, BATCH, RATE = 16, 64, 0.01
 # Bytes scored at a time.
-SLAB = 1 << 20
+SLAB = 1 << 18
 
 Model = dict[str, np.ndarray]
 
@@ -184,8 +185,10 @@ def train_quality_model(documents: DataFrame, labels: DataFrame) -> Model:
 
 def _scored(batches: Iterator[pa.RecordBatch], model: Model) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = [(t or "").encode() for t in batch.column(batch.num_columns - 1).to_pylist()]
-        columns = [*batch.columns[:-1], pa.array(scores(model, texts) if texts else [], pa.float64())]
+        found = [np.zeros(0)]
+        for _, data, begins in text_slabs(batch.column(batch.num_columns - 1)):
+            found.append(scores(model, [data[a:b].tobytes() for a, b in zip(begins[:-1], begins[1:])]))
+        columns = [*batch.columns[:-1], pa.array(np.concatenate(found), pa.float64())]
         yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "quality_score"])
 
 
@@ -195,7 +198,7 @@ def with_quality(documents: DataFrame, model: Model) -> DataFrame:
     Only the text is an input of the score. NULL texts score as empty ones. An
     existing column quality_score is replaced.
     """
-    ship_package(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
     kept = documents.drop("quality_score")
     schema = kept.schema.add("quality_score", "double")
     return kept.withColumn("_scored_text", F.col("text").cast("string")).mapInArrow(partial(_scored, model=model), schema)

@@ -29,7 +29,7 @@ from pyspark.sql import functions as F
 
 from tickframe.llm.components import connected_components
 from tickframe.llm.stored import stored
-from tickframe.session import ship_package
+from tickframe.llm.workers import prepare_workers
 
 TABLES = 12
 # Cell size of the lattice, relative to unit vectors.
@@ -182,7 +182,7 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFr
     n_links counts the other vectors linked directly, component_id is the
     smallest vec_id reachable over links, and kept marks the vector that has it.
     """
-    ship_package(embeddings.sparkSession)
+    prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")
     )
