@@ -34,15 +34,10 @@ def _words() -> Column:
     return F.split(F.btrim(F.lower("line"), F.lit(" \t\r\f\x0b")), r"\s+").alias("words")
 
 
-def _half_keys() -> Column:
-    """Keys of both halves, as a line of its own length and as one that may lose a word."""
-    n = F.size("words")
-    keys = []
-    for m in (n, n - 1):
-        head = F.floor(m / 2).cast("int")
-        keys.append(F.xxhash64(m, F.lit("first"), F.slice("words", F.lit(1), head)))
-        keys.append(F.xxhash64(m, F.lit("last"), F.slice("words", n - (m - head) + 1, m - head)))
-    return F.when(n >= EDIT_MIN_WORDS, F.array(*keys))
+def _halves(m: Column) -> list[Column]:
+    """Keys of the first and the last half of a line, as one of `m` words; together they name the line."""
+    n, head = F.size("words"), F.floor(m / 2).cast("int")
+    return [F.xxhash64(m, F.slice("words", F.lit(1), head)), F.xxhash64(-m, F.slice("words", n - (m - head) + 1, m - head))]
 
 
 def _without(words: str, position: str) -> Column:
@@ -104,9 +99,12 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     The first occurrence in (doc_id, line_no) order stays, unless an earlier
     different line is within one word of it.
     """
-    keyed = _lines(documents).select("doc_id", "line_no", _words()).select(
-        "doc_id", "line_no", F.xxhash64("words").alias("k1"), F.xxhash64(F.lit(1), "words").alias("k2"), _half_keys().alias("halves")
-    )
+    n = F.size("words")
+    first, last = _halves(n)
+    keyed = _lines(documents).select("doc_id", "line_no", _words()).select("doc_id", "line_no", "words", first.alias("k1"), last.alias("k2"))
+    # A line may also lose a word to equal another, so it enters with the halves of one word less.
+    halves = F.when(n >= EDIT_MIN_WORDS, F.array("k1", "k2", *_halves(n - 1)))
+    keyed = keyed.select("doc_id", "line_no", "k1", "k2", halves.alias("halves"))
     distinct = keyed.groupBy("k1", "k2").agg(
         F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")
     )
