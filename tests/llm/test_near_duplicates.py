@@ -82,6 +82,8 @@ def test_vectors_match_brute_force(spark):
         for _ in range(size):
             x = centre + random_.normal(size=32) * np.linalg.norm(centre) * 0.03
             rows.append((len(rows), [float(v) for v in x], int(size % 3)))
+    # Exact copies of a lone vector, of one in a large group, and of one under another label.
+    rows += [(len(rows) + i, rows[source][1], label) for i, (source, label) in enumerate([(0, 1)] * 30 + [(len(rows) - 1, 2)] * 40 + [(0, 2)] * 3)]
     odd = [(None, 1), ([], 1), ([0.0] * 32, 1), ([float("nan")] + [1.0] * 31, 1), ([None] + [1.0] * 31, 1), ([1.0] * 32, None), ([1.0] * 8, 1)]
     vectors = np.array([r[1] for r in rows])
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)

@@ -1,5 +1,9 @@
 """Near-duplicate embeddings by lattice hashing.
 
+Vectors with equal labels and directions form one class, whose smallest id
+stands for it, so a group of exact copies never multiplies the later work and
+never crowds other neighbours out.
+
 Each table projects the unit vectors at random onto 16 dimensions and decodes
 both halves to their nearest points of the E8 lattice; the label, the length
 and the two points name the vector's cell. A vector also enters the cells
@@ -10,7 +14,8 @@ order is range-partitioned, so a cell of any size splits over tasks.
 
 Links are then counted exactly inside each connected component, in blocks: a
 component of n vectors becomes about (n / BLOCK)**2 / 2 block pairs, each one
-small matrix product that returns counts, never the pairs.
+small matrix product that returns counts, never the pairs. A class counts as
+many times as it has members.
 
 Vectors that are NULL, empty, all zero, or hold NULL or non-finite components,
 and vectors with a NULL label or id, are linked with nothing.
@@ -87,20 +92,19 @@ def _cells(unit: np.ndarray, table: int) -> tuple[list[np.ndarray], np.ndarray]:
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Usable vectors scaled to length 1 in double precision."""
+    """Vectors scaled to length 1 in double precision; NULL for those that link with nothing."""
     for batch in batches:
-        ids, labels, units = [], [], []
+        units = []
         for i, label, vector in zip(*(c.to_pylist() for c in batch.columns)):
+            units.append(None)
             if i is None or label is None or not vector or None in vector:
                 continue
             x = np.array(vector, np.float64)
             largest = np.abs(x).max()
             if np.isfinite(largest) and largest > 0:
                 x /= largest
-                ids.append(i)
-                labels.append(label)
-                units.append((x / np.sqrt(x @ x)).tobytes())
-        yield pa.record_batch([pa.array(ids, pa.int64()), pa.array(labels, pa.string()), pa.array(units, pa.binary())], ["vec_id", "label", "unit"])
+                units[-1] = (x / np.sqrt(x @ x)).tobytes()
+        yield pa.record_batch([batch.column(0), batch.column(1), pa.array(units, pa.binary())], ["vec_id", "label", "unit"])
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,21 +152,21 @@ def _close(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Recor
 
 
 def _counted(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    """Link counts for each block pair; its rows (component, i, j, block, id, unit) arrive together."""
+    """Link counts for each block pair; its rows (component, i, j, block, id, copies, unit) arrive together."""
     waiting: list[tuple] = []
 
     def counts(rows: list[tuple]) -> pa.RecordBatch:
-        _, i, j, _, _, _ = rows[0]
-        ids = np.array([r[4] for r in rows])
-        units = np.frombuffer(b"".join(r[5] for r in rows)).reshape(len(rows), -1)
+        _, i, j, *_ = rows[0]
+        ids, copies = np.array([r[4] for r in rows]), np.array([r[5] for r in rows], np.float64)
+        units = np.frombuffer(b"".join(r[6] for r in rows)).reshape(len(rows), -1)
         n = len(rows) if i == j else sum(r[3] == i for r in rows)
         if i == j:
-            found = (units @ units.T >= least).astype(np.int64)
+            found = (units @ units.T >= least).astype(np.float64)
             np.fill_diagonal(found, 0)
-            total = found.sum(axis=1)
+            total = found @ copies
         else:
-            found = units[:n] @ units[n:].T >= least
-            total = np.concatenate([found.sum(axis=1), found.sum(axis=0)])
+            found = (units[:n] @ units[n:].T >= least).astype(np.float64)
+            total = np.concatenate([found @ copies[n:], copies[:n] @ found])
         return pa.record_batch([pa.array(ids), pa.array(total.astype(np.int64))], ["vec_id", "n"])
 
     for batch in batches:
@@ -181,35 +185,48 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFr
     Vectors with equal labels are linked when their cosine is at least `least`.
     n_links counts the other vectors linked directly, component_id is the
     smallest vec_id reachable over links, and kept marks the vector that has it.
+    Rows that repeat an id count as vectors of their own.
     """
     prepare_workers(embeddings.sparkSession)
     rows = embeddings.select(
         F.col("vec_id").cast("long").alias("vec_id"), F.col("label").cast("string").alias("label"), F.col("embedding").cast("array<double>").alias("embedding")
     )
-    units = stored(rows.mapInArrow(_units, "vec_id long, label string, unit binary"), "units")
-    placed = units.mapInArrow(_placed, "kind long, label string, cell long, place double, vec_id long")
+    units = rows.mapInArrow(_units, "vec_id long, label string, unit binary")
+    # Two hashes name a class; rows without a unit vector get a key of their own that meets none.
+    usable = F.col("unit").isNotNull()
+    keys = {"h1": F.when(usable, F.xxhash64("label", "unit")).otherwise(F.xxhash64("vec_id")), "h2": F.when(usable, F.xxhash64("unit", "label"))}
+    units = stored(units.withColumns(keys), "units")
+    classes = units.where("unit IS NOT NULL").groupBy("h1", "h2").agg(F.min(F.struct("vec_id", "label", "unit")).alias("first"), F.count("*").alias("copies"))
+    classes = stored(classes.select("h1", "h2", "copies", "first.*"), "classes")
+
+    placed = classes.select("vec_id", "label", "unit").mapInArrow(_placed, "kind long, label string, cell long, place double, vec_id long")
     placed = placed.select(F.xxhash64("kind", "label", "cell").alias("cell"), "place", "vec_id")
     ordered = placed.repartitionByRange("cell", "place", "vec_id").sortWithinPartitions("cell", "place", "vec_id")
     near = ordered.select("cell", "vec_id").mapInArrow(_neighbours, "a long, b long").distinct()
-    x = units.select(F.col("vec_id").alias("a"), F.col("label").alias("la"), F.col("unit").alias("x"))
-    y = units.select(F.col("vec_id").alias("b"), F.col("label").alias("lb"), F.col("unit").alias("y"))
+    x = classes.select(F.col("vec_id").alias("a"), F.col("label").alias("la"), F.col("unit").alias("x"))
+    y = classes.select(F.col("vec_id").alias("b"), F.col("label").alias("lb"), F.col("unit").alias("y"))
     beside = near.join(x, "a").join(y, "b").where("la = lb AND length(x) = length(y)").select("a", "b", "x", "y")
     found = connected_components(beside.mapInArrow(partial(_close, least=least), "a long, b long"))
 
     blocks = found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
     members = found.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    members = members.join(units.select(F.col("vec_id").alias("id"), "unit"), "id")
+    members = members.join(classes.select(F.col("vec_id").alias("id"), "copies", "unit"), "id")
     other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    parts = members.select("component", "block", "id", "unit", other.alias("other")).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "unit"
+    parts = members.select("component", "block", "id", "copies", "unit", other.alias("other")).select(
+        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "unit"
     )
     parts = parts.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "block")
     counts = parts.mapInArrow(partial(_counted, least=least), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
-    return (
-        rows.select("vec_id")
+    linked = (
+        classes.select("h1", "h2", "copies", "vec_id")
         .join(counts, "vec_id", "left")
         .join(found.select(F.col("id").alias("vec_id"), "component"), "vec_id", "left")
-        .select("vec_id", F.coalesce("n", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
+        .select("h1", "h2", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "vec_id").alias("component"))
+    )
+    return (
+        units.select("vec_id", "h1", "h2")
+        .join(linked, ["h1", "h2"], "left")
+        .select("vec_id", F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"), F.coalesce("component", "vec_id").alias("component_id"))
         .withColumn("kept", F.coalesce(F.col("component_id") == F.col("vec_id"), F.lit(True)))
     )
