@@ -22,22 +22,29 @@ from tickframe.operators.sizing import broadcast_if_small
 # Shorter lines are removed only as exact repeats: one word is too large a part of them.
 EDIT_MIN_WORDS = 8
 
+# Keys of a line's halves, and of its halves as one of a word less (NULL for lines below EDIT_MIN_WORDS).
+KEYS = ["k1", "k2", "less1", "less2"]
+
 
 def _lines(documents: DataFrame) -> DataFrame:
-    """(doc_id, line_no, line) for every line with words; NULL ids and texts have none."""
-    lines = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    return lines.where(F.col("doc_id").isNotNull() & F.col("line").rlike(r"\S"))
+    """(doc_id, line_no, line) for every line that is not empty; NULL ids and texts have none."""
+    texts = documents.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    return texts.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line")).where("line <> ''")
 
 
-def _words() -> Column:
-    """The words of a line with at least one, lower-cased."""
-    return F.split(F.btrim(F.lower("line"), F.lit(" \t\r\f\x0b")), r"\s+").alias("words")
+def _plain() -> Column:
+    """A line lower-cased, with one space between words and none around them."""
+    line = F.col("line")
+    # Few lines hold other white space than single spaces; only those pay for the pattern.
+    odd = line.contains("  ") | line.contains("\t") | line.contains("\r") | line.contains("\f") | line.contains("\x0b")
+    return F.lower(F.trim(F.when(odd, F.regexp_replace(line, r"[ \t\r\f\x0b]+", " ")).otherwise(line)))
 
 
 def _halves(m: Column) -> list[Column]:
     """Keys of the first and the last half of a line, as one of `m` words; together they name the line."""
-    n, head = F.size("words"), F.floor(m / 2).cast("int")
-    return [F.xxhash64(m, F.slice("words", F.lit(1), head)), F.xxhash64(-m, F.slice("words", n - (m - head) + 1, m - head))]
+    head = F.floor(m / 2).cast("int")
+    part = lambda n: F.call_function("substring_index", F.col("line"), F.lit(" "), n)
+    return [F.xxhash64(m, part(head)), F.xxhash64(-m, part(head - m))]
 
 
 def _without(words: str, position: str) -> Column:
@@ -51,13 +58,13 @@ def _without(words: str, position: str) -> Column:
 def near_repeats(documents: DataFrame, distinct: DataFrame) -> DataFrame:
     """(k1, k2) of distinct lines that lie within one word of an earlier distinct line.
 
-    `distinct` has k1, k2, `first` (doc_id and line_no of the first occurrence) and `halves`.
+    `distinct` has KEYS and `first`, the doc_id and line_no of the first occurrence.
     """
-    keys = distinct.where("halves IS NOT NULL").select("k1", "k2", "first", F.explode("halves").alias("half"))
+    keys = distinct.where("less1 IS NOT NULL").select("k1", "k2", "first", F.explode(F.array(*KEYS)).alias("half"))
     shared = keys.groupBy("half").agg(F.count("*").alias("n")).where("n > 1").select("half")
     suspects = stored(keys.join(shared, "half", "left_semi").select("k1", "k2", "first.*").distinct(), "suspect_lines")
     texts = _lines(documents).join(broadcast_if_small(suspects), ["doc_id", "line_no"])
-    texts = stored(texts.select("k1", "k2", "doc_id", "line_no", _words()), "suspect_texts")
+    texts = stored(texts.select("k1", "k2", "doc_id", "line_no", F.split(_plain(), " ").alias("words")), "suspect_texts")
 
     words = texts.select("k1", "k2", "doc_id", "line_no", F.size("words").alias("n"), F.posexplode("words").alias("i", "word"))
     line = Window.partitionBy("k1", "k2").orderBy("i")
@@ -99,18 +106,19 @@ def repeated_lines(documents: DataFrame) -> DataFrame:
     The first occurrence in (doc_id, line_no) order stays, unless an earlier
     different line is within one word of it.
     """
-    n = F.size("words")
-    first, last = _halves(n)
-    keyed = _lines(documents).select("doc_id", "line_no", _words()).select("doc_id", "line_no", "words", first.alias("k1"), last.alias("k2"))
+    spaces = F.octet_length("line") - F.octet_length(F.replace("line", F.lit(" "), F.lit("")))
+    keyed = _lines(documents).withColumn("line", _plain()).withColumn("n", spaces + 1)
     # A line may also lose a word to equal another, so it enters with the halves of one word less.
-    halves = F.when(n >= EDIT_MIN_WORDS, F.array("k1", "k2", *_halves(n - 1)))
-    keyed = keyed.select("doc_id", "line_no", "k1", "k2", halves.alias("halves"))
+    whole = [F.when(F.col("line") != "", half) for half in _halves(F.col("n"))]
+    less = [F.when(F.col("n") >= EDIT_MIN_WORDS, half) for half in _halves(F.col("n") - 1)]
+    keyed = keyed.select("doc_id", "line_no", *[key.alias(name) for key, name in zip([*whole, *less], KEYS)])
+    keyed = stored(keyed, "line_keys").where("k1 IS NOT NULL")
     distinct = keyed.groupBy("k1", "k2").agg(
-        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"), F.first("halves").alias("halves")
+        F.min(F.struct("doc_id", "line_no")).alias("first"), F.count("*").alias("n"), F.max("less1").alias("less1"), F.max("less2").alias("less2")
     )
     distinct = stored(distinct, "distinct_lines")
     near = near_repeats(documents, distinct).withColumn("near", F.lit(True))
-    wanted = distinct.drop("halves").join(near, ["k1", "k2"], "left").where("n > 1 OR near")
+    wanted = distinct.select("k1", "k2", "first", "n").join(near, ["k1", "k2"], "left").where("n > 1 OR near")
     wanted = stored(wanted.select("k1", "k2", "first", F.coalesce("near", F.lit(False)).alias("near")), "repeated_lines")
     lines = keyed.select("doc_id", "line_no", "k1", "k2")
     return lines.join(broadcast_if_small(wanted), ["k1", "k2"]).where("near OR doc_id <> first.doc_id OR line_no <> first.line_no").select("doc_id", "line_no")
@@ -121,13 +129,19 @@ def dedup_lines(documents: DataFrame) -> DataFrame:
 
     Line breaks between kept lines stay, and so do blank lines. A row that held
     words only in removed lines keeps a text without words. Rows with a NULL id
-    or text are unchanged. Rows that share a doc_id lose the same line numbers,
+    or text are unchanged. A column removed_lines is replaced. Rows that share a doc_id lose the same line numbers,
     so ids should be unique.
     """
-    removed = repeated_lines(documents).groupBy(F.col("doc_id").alias("_id")).agg(F.collect_set("line_no").alias("_gone"))
+    removed = repeated_lines(documents).groupBy(F.col("doc_id").alias("id")).agg(F.collect_set("line_no").alias("gone"))
     removed = stored(removed, "removed_lines")
-    joined = documents.join(broadcast_if_small(removed), documents.doc_id == removed._id, "left")
-    lines = F.split("text", "\n")
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), "_gone")
-    text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n"))
-    return joined.withColumns({"text": text, "removed_lines": F.coalesce(F.size("_gone"), F.lit(0))}).drop("_id", "_gone")
+    gone = removed["gone"]
+
+    def rest(lines: Column) -> Column:
+        stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+        return F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "\n")
+
+    # The outer transform splits each text once; inside the inner one, a split would run for every line.
+    text = F.when(gone.isNull(), documents["text"]).otherwise(F.transform(F.array(F.split(documents["text"], "\n")), rest)[0])
+    joined = documents.join(broadcast_if_small(removed), documents["doc_id"] == removed["id"], "left")
+    kept = [text.alias(c) if c == "text" else documents[c] for c in documents.columns if c != "removed_lines"]
+    return joined.select(*kept, F.coalesce(F.size(gone), F.lit(0)).alias("removed_lines"))
