@@ -43,6 +43,19 @@ def test_lines_match_brute_force(spark):
     assert dedup_lines(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_line_white_space_and_clashing_columns(spark):
+    rows = [
+        (1, "Same words here\n\t\r", "a", 7, "x"),
+        (2, "same  words\there\r\n \t \nnew", "b", 8, "y"),
+        (3, "  SAME\x0bwords \f here", "c", 9, "z"),
+        (None, "same words here", "d", None, None),
+    ]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, id string, gone long, removed_lines string")
+    found = dedup_lines(documents).orderBy("id").collect()
+    assert [(r["text"], r["removed_lines"]) for r in found] == [(rows[0][1], 0), (" \t \nnew", 1), ("", 1), (rows[3][1], 0)]
+    assert [(r["doc_id"], r["gone"]) for r in found] == [(1, 7), (2, 8), (3, 9), (None, None)]
+
+
 ITEM = "Yesterday the baker Ann sold 12 loaves to Bob for 30 dollars and then Ann walked 5 km home"
 
 
