@@ -6,6 +6,7 @@ import re
 import numpy as np
 import pytest
 
+from tickframe.llm import vector_lattice
 from tickframe.llm.components import connected_components
 from tickframe.llm.minhash_forest import near_duplicates
 from tickframe.llm.vector_lattice import nearest_e8, near_duplicate_vectors
@@ -97,3 +98,22 @@ def test_vectors_match_brute_force(spark):
     for r in got:
         i = r["vec_id"]
         assert (r["n_links"], r["component_id"]) == ((close[i].sum(), expected[i]) if i < 10_000 else (0, i))
+
+
+@pytest.mark.parametrize("whole", [True, False])
+def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, whole):
+    monkeypatch.setattr(vector_lattice, "CELL_BLOCK", 700)
+    if not whole:
+        monkeypatch.setattr(vector_lattice, "WHOLE", 0)
+    random_ = np.random.default_rng(5)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    # All vectors are at a cosine of about 0.75 to each other; the last 300 have a partner at about 0.94.
+    crowd = unit(np.sqrt(0.75) * unit(random_.normal(size=64)) + np.sqrt(0.25) * unit(random_.normal(size=(4000, 64))))
+    vectors = np.concatenate([crowd, unit(crowd[-300:] + 0.35 * unit(random_.normal(size=(300, 64))))])
+    close = vectors @ vectors.T >= 0.93
+    np.fill_diagonal(close, False)
+    assert close.any(axis=1).sum() > 400
+    frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
+    got = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(frame).collect()}
+    missed = sum(got[i] != n for i, n in enumerate(close.sum(axis=1)))
+    assert missed == 0 if whole else missed <= 0.01 * close.any(axis=1).sum()

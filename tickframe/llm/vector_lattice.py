@@ -4,18 +4,18 @@ Vectors with equal labels and directions form one class, whose smallest id
 stands for it, so a group of exact copies never multiplies the later work and
 never crowds other neighbours out.
 
-Each table projects the unit vectors at random onto 16 dimensions and decodes
-both halves to their nearest points of the E8 lattice; the label, the length
-and the two points name the vector's cell. A vector also enters the cells
-reached by moving either half to its second nearest lattice point. Inside a
-cell, vectors are ordered by one more projection, and each is compared with the
-next few; the cosine of every such pair is checked in double precision. The
-order is range-partitioned, so a cell of any size splits over tasks.
-
-Links are then counted exactly inside each connected component, in blocks: a
-component of n vectors becomes about (n / BLOCK)**2 / 2 block pairs, each one
-small matrix product that returns counts, never the pairs. A class counts as
-many times as it has members.
+Classes of one label are compared whole while there are at most WHOLE of them.
+Larger labels are split by lattice cells: each table projects the unit vectors
+at random onto 16 dimensions and decodes both halves to their nearest points of
+the E8 lattice; the label, the length and the two points name the vector's cell.
+A vector also enters the cells reached by moving either half to its second
+nearest lattice point. All vectors of a cell are compared with each other.
+
+Comparisons run in blocks: a group of n vectors becomes about (n / size)**2 / 2
+block pairs, each a few matrix products in double precision. A block pair
+returns which of its vectors hang together, at most one row per vector, never
+the pairs. Links are then counted exactly inside each connected component, in
+blocks too. A class counts as many times as it has members.
 
 Vectors that are NULL, empty, all zero, or hold NULL or non-finite components,
 and vectors with a NULL label or id, are linked with nothing.
@@ -26,6 +26,8 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from functools import partial
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -39,10 +41,14 @@ from tickframe.llm.workers import prepare_workers
 TABLES = 12
 # Cell size of the lattice, relative to unit vectors.
 SCALE = 0.25
-# Following vectors in a cell's order that are compared.
-NEIGHBOURS = 4
+# Most classes of a label that are compared without lattice cells; beyond, the cells move fewer copies of a vector.
+WHOLE = 65_536
+# Vectors of a label or cell that one task compares with as many others at a time.
+CELL_BLOCK = 4096
 # Vectors of a component that one task compares with as many others at a time.
 BLOCK = 1024
+# Rows of one matrix product.
+SLICE = 512
 
 # The 240 shortest vectors of E8: two coordinates +-1, or all +-1/2 with an even number of minus signs.
 _STEPS = np.array(
@@ -73,12 +79,11 @@ def nearest_e8(x: np.ndarray) -> np.ndarray:
     return np.where(closer[:, None], half, whole)
 
 
-def _cells(unit: np.ndarray, table: int) -> tuple[list[np.ndarray], np.ndarray]:
-    """Per vector, its home cell and two neighbouring ones as hashes, and its place inside a cell."""
+def _cells(unit: np.ndarray, table: int) -> list[np.ndarray]:
+    """Per vector, its home cell and two neighbouring ones as hashes."""
     random = np.random.default_rng([table, unit.shape[1]])
-    drawn = random.normal(size=(unit.shape[1], 17)) / SCALE / np.sqrt(unit.shape[1])
-    x = unit @ drawn
-    x[:, :16] += random.uniform(0, 1, 16)
+    drawn = random.normal(size=(unit.shape[1], 16)) / SCALE / np.sqrt(unit.shape[1])
+    x = unit @ drawn + random.uniform(0, 1, 16)
     factors = random.integers(1, 1 << 62, 16, dtype=np.int64) | 1
     homes, seconds = [], []
     for half in (0, 1):
@@ -88,7 +93,7 @@ def _cells(unit: np.ndarray, table: int) -> tuple[list[np.ndarray], np.ndarray]:
         own = factors[8 * half : 8 * half + 8]
         homes.append((2 * home).astype(np.int64) @ own)
         seconds.append((2 * second).astype(np.int64) @ own)
-    return [homes[0] + homes[1], seconds[0] + homes[1], homes[0] + seconds[1]], x[:, 16]
+    return [homes[0] + homes[1], seconds[0] + homes[1], homes[0] + seconds[1]]
 
 
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,54 +113,73 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """One row per vector, table and cell."""
     for batch in batches:
-        ids, labels = np.asarray(batch.column(0)), np.asarray(batch.column(1))
+        groups, ids = np.asarray(batch.column(0)), np.asarray(batch.column(1))
         units = batch.column(2).to_pylist()
         lengths = np.array([len(u) for u in units])
         for length in np.unique(lengths):
             rows = np.flatnonzero(lengths == length)
             unit = np.frombuffer(b"".join(units[i] for i in rows)).reshape(len(rows), -1)
             for table in range(TABLES):
-                cells, place = _cells(unit, table)
-                for cell in cells:
+                for cell in _cells(unit, table):
                     yield pa.record_batch(
-                        [
-                            pa.array(np.full(len(rows), table * 100_000 + length // 8)),
-                            pa.array(labels[rows]),
-                            pa.array(cell),
-                            pa.array(place),
-                            pa.array(ids[rows]),
-                        ],
-                        ["kind", "label", "cell", "place", "vec_id"],
+                        [pa.array(groups[rows]), pa.array(np.full(len(rows), table)), pa.array(cell), pa.array(ids[rows])],
+                        ["label_group", "table", "cell", "id"],
                     )
 
 
-def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs of vectors close to each other in one cell's order."""
-    cells, ids = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for batch in batches:
-        cells = np.concatenate([cells, np.asarray(batch.column(0))])
-        ids = np.concatenate([ids, np.asarray(batch.column(1))])
-        for gap in range(1, NEIGHBOURS + 1):
-            later = np.arange(max(len(ids) - len(batch), gap), len(ids))
-            later = later[(cells[later] == cells[later - gap]) & (ids[later] != ids[later - gap])]
-            x, y = ids[later], ids[later - gap]
-            yield pa.record_batch([pa.array(np.minimum(x, y)), pa.array(np.maximum(x, y))], ["a", "b"])
-        cells, ids = cells[-NEIGHBOURS:], ids[-NEIGHBOURS:]
-
+def _joined(units: np.ndarray, n: int, least: float) -> np.ndarray:
+    """For each vector, the first one that it hangs together with.
 
-def _close(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        good = [float(np.frombuffer(x) @ np.frombuffer(y)) >= least for x, y in zip(batch.column(2).to_pylist(), batch.column(3).to_pylist())]
-        good = pa.array(good, pa.bool_())
-        yield pa.record_batch([batch.column(0).filter(good), batch.column(1).filter(good)], ["a", "b"])
+    The first `n` vectors are compared with the others, or with each other when there are no others.
+    """
+    root = np.arange(len(units))
+    begin = n if n < len(units) else 0
+    for at in range(0, n, SLICE):
+        rows = np.arange(at, min(at + SLICE, n))
+        near = units[rows] @ units[begin:].T >= least
+        while True:
+            apart = near & (root[rows][:, None] != root[None, begin:])
+            columns = np.flatnonzero(apart.any(axis=0))
+            if not len(columns):
+                break
+            for a, b in zip(rows[apart[:, columns].argmax(axis=0)], columns + begin):
+                while root[a] != a:
+                    a = root[a]
+                while root[b] != b:
+                    b = root[b]
+                root[max(a, b)] = min(a, b)
+            while (root[root] != root).any():
+                root = root[root]
+    return root
+
+
+def _together(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
+    """Runs of rows that agree in their first `keys` columns."""
+    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+    for _, run in groupby(rows, itemgetter(slice(keys))):
+        yield list(run)
+
+
+def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links that join what hangs together in each block pair; its rows (group, cell, i, j, block, id, unit) arrive together."""
+    for rows in _together(batches, 4):
+        _, _, i, j, *_ = rows[0]
+        ids = np.array([r[5] for r in rows])
+        units = np.frombuffer(b"".join(r[6] for r in rows)).reshape(len(rows), -1)
+        n = len(rows) if i == j else sum(r[4] == i for r in rows)
+        if i != j and n == len(rows):
+            continue
+        root = _joined(units, n, least)
+        moved = np.flatnonzero(root != np.arange(len(root)))
+        if len(moved):
+            yield pa.record_batch([pa.array(ids[root[moved]]), pa.array(ids[moved])], ["a", "b"])
 
 
 def _counted(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Link counts for each block pair; its rows (component, i, j, block, id, copies, unit) arrive together."""
-    waiting: list[tuple] = []
-
-    def counts(rows: list[tuple]) -> pa.RecordBatch:
+    for rows in _together(batches, 3):
         _, i, j, *_ = rows[0]
         ids, copies = np.array([r[4] for r in rows]), np.array([r[5] for r in rows], np.float64)
         units = np.frombuffer(b"".join(r[6] for r in rows)).reshape(len(rows), -1)
@@ -167,16 +191,24 @@ def _counted(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         else:
             found = (units[:n] @ units[n:].T >= least).astype(np.float64)
             total = np.concatenate([found @ copies[n:], copies[:n] @ found])
-        return pa.record_batch([pa.array(ids), pa.array(total.astype(np.int64))], ["vec_id", "n"])
+        yield pa.record_batch([pa.array(ids), pa.array(total.astype(np.int64))], ["vec_id", "n"])
 
-    for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if waiting and waiting[-1][:3] != row[:3]:
-                yield counts(waiting)
-                waiting = []
-            waiting.append(row)
-    if waiting:
-        yield counts(waiting)
+
+def _block_pairs(members: DataFrame, keys: list[str], size: int, vectors: DataFrame) -> DataFrame:
+    """(keys, i, j, block, id, values) with the rows of each pair of blocks together; groups of one are left out.
+
+    `members` has the keys and id; `vectors` has id, any of the keys, and the values.
+    """
+    shared = [c for c in vectors.columns if c in members.columns]
+    carried = ["block", "id", *(c for c in vectors.columns if c not in shared)]
+    blocks = members.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
+    blocks = blocks.select(*keys, F.ceil(F.col("n") / size).cast("long").alias("blocks"))
+    members = members.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).join(vectors, shared)
+    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
+    parts = members.select(*keys, *carried, other.alias("other")).select(
+        *keys, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), *carried
+    )
+    return parts.repartition(*keys, "i", "j").sortWithinPartitions(*keys, "i", "j", "block")
 
 
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
@@ -199,23 +231,15 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFr
     classes = units.where("unit IS NOT NULL").groupBy("h1", "h2").agg(F.min(F.struct("vec_id", "label", "unit")).alias("first"), F.count("*").alias("copies"))
     classes = stored(classes.select("h1", "h2", "copies", "first.*"), "classes")
 
-    placed = classes.select("vec_id", "label", "unit").mapInArrow(_placed, "kind long, label string, cell long, place double, vec_id long")
-    placed = placed.select(F.xxhash64("kind", "label", "cell").alias("cell"), "place", "vec_id")
-    ordered = placed.repartitionByRange("cell", "place", "vec_id").sortWithinPartitions("cell", "place", "vec_id")
-    near = ordered.select("cell", "vec_id").mapInArrow(_neighbours, "a long, b long").distinct()
-    x = classes.select(F.col("vec_id").alias("a"), F.col("label").alias("la"), F.col("unit").alias("x"))
-    y = classes.select(F.col("vec_id").alias("b"), F.col("label").alias("lb"), F.col("unit").alias("y"))
-    beside = near.join(x, "a").join(y, "b").where("la = lb AND length(x) = length(y)").select("a", "b", "x", "y")
-    found = connected_components(beside.mapInArrow(partial(_close, least=least), "a long, b long"))
-
-    blocks = found.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("long").alias("blocks"))
-    members = found.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
-    members = members.join(classes.select(F.col("vec_id").alias("id"), "copies", "unit"), "id")
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    parts = members.select("component", "block", "id", "copies", "unit", other.alias("other")).select(
-        "component", F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), "block", "id", "copies", "unit"
-    )
-    parts = parts.repartition("component", "i", "j").sortWithinPartitions("component", "i", "j", "block")
+    vectors = classes.select(F.xxhash64("label", F.length("unit")).alias("label_group"), F.col("vec_id").alias("id"), "copies", "unit")
+    sizes = vectors.groupBy("label_group").agg(F.count("*").alias("n"))
+    small = vectors.join(sizes.where(F.col("n").between(2, WHOLE)), "label_group").select("label_group", F.lit(0).cast("long").alias("cell"), "id")
+    large = vectors.join(sizes.where(F.col("n") > WHOLE), "label_group").select("label_group", "id", "unit")
+    placed = large.mapInArrow(_placed, "label_group long, table long, cell long, id long").select("label_group", F.xxhash64("table", "cell").alias("cell"), "id")
+    beside = _block_pairs(small.union(placed), ["label_group", "cell"], CELL_BLOCK, vectors.select("label_group", "id", "unit"))
+    found = connected_components(beside.mapInArrow(partial(_linked, least=least), "a long, b long"))
+
+    parts = _block_pairs(found, ["component"], BLOCK, vectors.select("id", "copies", "unit"))
     counts = parts.mapInArrow(partial(_counted, least=least), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
     linked = (
