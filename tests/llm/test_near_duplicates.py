@@ -117,3 +117,17 @@ def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, whole):
     got = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(frame).collect()}
     missed = sum(got[i] != n for i, n in enumerate(close.sum(axis=1)))
     assert missed == 0 if whole else missed <= 0.01 * close.any(axis=1).sum()
+
+
+def test_pairs_in_a_large_family_are_found(spark):
+    # Each text shares most words with all others, just below the bound; some have one partner above it.
+    pick = random.Random(8)
+    own = lambda n: [f"u{pick.getrandbits(40)}" for _ in range(n)]
+    passage = own(260)
+    family = [passage + own(34) for _ in range(1500)]
+    family += [words[:-20] + own(20) for words in family[:150]]
+    sets = [{tuple(w[j : j + 4]) for j in range(len(w) - 3)} for w in family]
+    assert 100 * len(sets[0] & sets[1]) < 80 * len(sets[0] | sets[1]) < 100 * len(sets[0] & sets[1500])
+    texts = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(family)], "doc_id long, text string")
+    got = {r["doc_id"]: r["component_id"] for r in near_duplicates(texts, k=4).collect()}
+    assert got == {i: i - 1500 if i >= 1500 else i for i in range(len(family))}

@@ -13,6 +13,10 @@
    than five standard errors below at 0.8). The others are confirmed on full
    sets: first each class with its most similar candidate, then every
    candidate pair that still lies in two components.
+4. Where more classes than a tree's neighbours reach share the first SHARED
+   values, and they lie in several components, all of them are compared on
+   full sets, in blocks. So a pair at the bound is missed only if it shares
+   such a run in no tree: about once in 10 million at 0.8.
 
 NULL, empty and blank texts have an empty set and are linked with nothing. A
 NULL id is kept as its own unlinked row. Other columns of the input are ignored.
@@ -28,6 +32,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.blocks import block_pairs, merge, together
 from tickframe.llm.components import connected_components
 from tickframe.llm.shingles import shingle_sets
 from tickframe.llm.stored import stored
@@ -37,6 +42,12 @@ TREES = 16
 DEPTH = 6
 # Following neighbours in a tree's order that become candidates.
 NEIGHBOURS = 3
+# First values of a tree that classes must share to be compared beyond their neighbours.
+SHARED = 2
+# Classes that one task compares with as many others at a time.
+BLOCK = 512
+# Shingles in one matrix product.
+SLICE = 4096
 # Candidates this far below the bound in estimated similarity are not confirmed.
 SLACK = 0.21
 
@@ -135,6 +146,40 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield pa.record_batch([batch.column(0).filter(good), batch.column(1).filter(good)], ["a", "b"])
 
 
+def _common(sets: list[np.ndarray], n: int, begin: int) -> np.ndarray:
+    """How many members each of the first `n` sets shares with each set from `begin` on."""
+    owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
+    _, members, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    again = counts > 1
+    owners, members = owners[again[members]], (np.cumsum(again) - 1)[members[again[members]]]
+    order = np.argsort(members, kind="stable")
+    owners, members = owners[order], members[order]
+    common = np.zeros((n, len(sets) - begin), np.float32)
+    for low in range(0, int(again.sum()), SLICE):
+        a, b = np.searchsorted(members, [low, low + SLICE])
+        holds = np.zeros((len(sets), SLICE), np.float32)
+        holds[owners[a:b], members[a:b] - low] = 1
+        common += holds[:n] @ holds[begin:].T
+    return common.astype(np.int64)
+
+
+def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """Links that join what hangs together in each block pair; its rows (run, i, j, block, id, members) arrive together."""
+    for rows in together(batches, 3):
+        _, i, j, *_ = rows[0]
+        n = len(rows) if i == j else sum(r[3] == i for r in rows)
+        if i != j and n in (0, len(rows)):
+            continue
+        begin = 0 if i == j else n
+        ids, sets = np.array([r[4] for r in rows]), [np.frombuffer(r[5], np.uint64) for r in rows]
+        sizes, both = np.array([len(x) for x in sets]), _common(sets, n, begin)
+        root = np.arange(len(rows))
+        merge(root, 0, begin, 100 * both >= percent * (sizes[:n, None] + sizes[None, begin:] - both))
+        moved = np.flatnonzero(root != np.arange(len(root)))
+        if len(moved):
+            yield pa.record_batch([pa.array(ids[root[moved]]), pa.array(ids[moved])], ["a", "b"])
+
+
 def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     """(a, b, value of a, value of b) for every pair; `values` has one row per doc_id."""
     x = values.select(F.col("doc_id").alias("a"), F.col(column).alias("x"))
@@ -179,6 +224,17 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     if not more.isEmpty():
         found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
+    runs = placed.select(F.xxhash64("tree", F.substring("label", 1, 4 * SHARED)).alias("run"), F.col("doc_id").alias("id"))
+    runs = runs.join(found, "id", "left").select("run", "id", F.coalesce("component", "id").alias("component"))
+    crowded = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
+    crowded = stored(runs.join(crowded.where(F.col("n") > NEIGHBOURS + 1).where("low < high"), "run").select("run", "id"), "crowded")
+    if not crowded.isEmpty():
+        crowd = texts.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text")
+        sets = stored(crowd.mapInArrow(partial(_sets, k=k), "doc_id long, members binary"), "crowded_sets")
+        beside = block_pairs(crowded, ["run"], BLOCK, sets.withColumnRenamed("doc_id", "id"))
+        more = beside.mapInArrow(partial(_linked, percent=percent), "a long, b long")
+        found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
+
     joined = classes.join(found, classes.doc_id == found.id, "left").select(
         "n_shingles", "sum", "mix", F.coalesce("component", "doc_id").alias("component")
     )

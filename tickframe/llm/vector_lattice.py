@@ -26,14 +26,13 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterator
 from functools import partial
-from itertools import groupby
-from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickframe.llm.blocks import block_pairs, merge, together
 from tickframe.llm.components import connected_components
 from tickframe.llm.stored import stored
 from tickframe.llm.workers import prepare_workers
@@ -129,49 +128,18 @@ def _placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     )
 
 
-def _joined(units: np.ndarray, n: int, least: float) -> np.ndarray:
-    """For each vector, the first one that it hangs together with.
-
-    The first `n` vectors are compared with the others, or with each other when there are no others.
-    """
-    root = np.arange(len(units))
-    begin = n if n < len(units) else 0
-    for at in range(0, n, SLICE):
-        rows = np.arange(at, min(at + SLICE, n))
-        near = units[rows] @ units[begin:].T >= least
-        while True:
-            apart = near & (root[rows][:, None] != root[None, begin:])
-            columns = np.flatnonzero(apart.any(axis=0))
-            if not len(columns):
-                break
-            for a, b in zip(rows[apart[:, columns].argmax(axis=0)], columns + begin):
-                while root[a] != a:
-                    a = root[a]
-                while root[b] != b:
-                    b = root[b]
-                root[max(a, b)] = min(a, b)
-            while (root[root] != root).any():
-                root = root[root]
-    return root
-
-
-def _together(batches: Iterator[pa.RecordBatch], keys: int) -> Iterator[list[tuple]]:
-    """Runs of rows that agree in their first `keys` columns."""
-    rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
-    for _, run in groupby(rows, itemgetter(slice(keys))):
-        yield list(run)
-
-
 def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Links that join what hangs together in each block pair; its rows (group, cell, i, j, block, id, unit) arrive together."""
-    for rows in _together(batches, 4):
+    for rows in together(batches, 4):
         _, _, i, j, *_ = rows[0]
         ids = np.array([r[5] for r in rows])
         units = np.frombuffer(b"".join(r[6] for r in rows)).reshape(len(rows), -1)
         n = len(rows) if i == j else sum(r[4] == i for r in rows)
         if i != j and n == len(rows):
             continue
-        root = _joined(units, n, least)
+        root, begin = np.arange(len(rows)), 0 if i == j else n
+        for at in range(0, n, SLICE):
+            merge(root, at, begin, units[at : min(at + SLICE, n)] @ units[begin:].T >= least)
         moved = np.flatnonzero(root != np.arange(len(root)))
         if len(moved):
             yield pa.record_batch([pa.array(ids[root[moved]]), pa.array(ids[moved])], ["a", "b"])
@@ -179,7 +147,7 @@ def _linked(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Reco
 
 def _counted(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
     """Link counts for each block pair; its rows (component, i, j, block, id, copies, unit) arrive together."""
-    for rows in _together(batches, 3):
+    for rows in together(batches, 3):
         _, i, j, *_ = rows[0]
         ids, copies = np.array([r[4] for r in rows]), np.array([r[5] for r in rows], np.float64)
         units = np.frombuffer(b"".join(r[6] for r in rows)).reshape(len(rows), -1)
@@ -194,23 +162,6 @@ def _counted(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.Rec
         yield pa.record_batch([pa.array(ids), pa.array(total.astype(np.int64))], ["vec_id", "n"])
 
 
-def _block_pairs(members: DataFrame, keys: list[str], size: int, vectors: DataFrame) -> DataFrame:
-    """(keys, i, j, block, id, values) with the rows of each pair of blocks together; groups of one are left out.
-
-    `members` has the keys and id; `vectors` has id, any of the keys, and the values.
-    """
-    shared = [c for c in vectors.columns if c in members.columns]
-    carried = ["block", "id", *(c for c in vectors.columns if c not in shared)]
-    blocks = members.groupBy(*keys).agg(F.count("*").alias("n")).where("n > 1")
-    blocks = blocks.select(*keys, F.ceil(F.col("n") / size).cast("long").alias("blocks"))
-    members = members.join(blocks, keys).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))).join(vectors, shared)
-    other = F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))
-    parts = members.select(*keys, *carried, other.alias("other")).select(
-        *keys, F.least("block", "other").alias("i"), F.greatest("block", "other").alias("j"), *carried
-    )
-    return parts.repartition(*keys, "i", "j").sortWithinPartitions(*keys, "i", "j", "block")
-
-
 def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFrame:
     """(vec_id, n_links, component_id, kept) for every row of `embeddings` (vec_id, embedding, label).
 
@@ -236,10 +187,10 @@ def near_duplicate_vectors(embeddings: DataFrame, least: float = 0.93) -> DataFr
     small = vectors.join(sizes.where(F.col("n").between(2, WHOLE)), "label_group").select("label_group", F.lit(0).cast("long").alias("cell"), "id")
     large = vectors.join(sizes.where(F.col("n") > WHOLE), "label_group").select("label_group", "id", "unit")
     placed = large.mapInArrow(_placed, "label_group long, table long, cell long, id long").select("label_group", F.xxhash64("table", "cell").alias("cell"), "id")
-    beside = _block_pairs(small.union(placed), ["label_group", "cell"], CELL_BLOCK, vectors.select("label_group", "id", "unit"))
+    beside = block_pairs(small.union(placed), ["label_group", "cell"], CELL_BLOCK, vectors.select("label_group", "id", "unit"))
     found = connected_components(beside.mapInArrow(partial(_linked, least=least), "a long, b long"))
 
-    parts = _block_pairs(found, ["component"], BLOCK, vectors.select("id", "copies", "unit"))
+    parts = block_pairs(found, ["component"], BLOCK, vectors.select("id", "copies", "unit"))
     counts = parts.mapInArrow(partial(_counted, least=least), "vec_id long, n long").groupBy("vec_id").agg(F.sum("n").alias("n"))
 
     linked = (
