@@ -55,6 +55,12 @@ def test_page_text_without_its_surroundings():
     assert isinstance(pages.main_text(model, broken), str)
 
 
+def test_self_closed_icon_hides_nothing():
+    texts = lambda page: [text for text, _ in pages.page_blocks(page)]
+    assert texts("<header><svg class='a/b' width=\"1\" /> Site</header><p>The article.</p>") == ["Site", "The article."]
+    assert texts("<p>One <SVG/>line<svg><title>x</title></svg> here.</p><p>Next.</p>") == ["One line here.", "Next."]
+
+
 def test_arc_versions_to_warc_and_back(spark, scratch):
     same, other = b"<p>\r\n\r\nsame \xff</p>", b""
     http = b"HTTP/1.1 200 OK\r\nX: 1\r\n\r\n"

@@ -23,7 +23,9 @@ from tickframe.llm.workers import prepare_workers
 
 # Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|svg|title|iframe|object"
+# A foreign element that ends in "/>" is empty; on the others the slash means nothing.
 _TOKEN = re.compile(
+    r"<svg\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>|"
     rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)",
     re.I | re.S,
