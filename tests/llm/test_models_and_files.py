@@ -101,7 +101,6 @@ def test_packing_is_an_exact_round_trip(spark):
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     rows = pack_documents(frame, tokenizer_path()).collect()
     encoder = Tokenizer.from_file(tokenizer_path())
-    encoder.encode_special_tokens = True
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
         ids = np.frombuffer(b"".join(r["ids"] for r in own), "<u4").tolist()

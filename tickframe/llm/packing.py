@@ -39,9 +39,9 @@ def _encoder(vocabulary: bytes) -> tiktoken.Encoding:
     others = [b for b in range(256) if b not in set(plain)]
     byte_of = {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
     model = json.loads(vocabulary)
-    special = {t["content"] for t in model.get("added_tokens", [])}
+    special = {t["content"]: t["id"] for t in model.get("added_tokens", [])}
     ranks = {bytes(byte_of[c] for c in token): i for token, i in model["model"]["vocab"].items() if token not in special}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 class OpenWindows:
@@ -121,7 +121,7 @@ def _packed(batches: Iterator[pa.RecordBatch], vocabulary, capacity: int, end_id
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
-            ids = np.array([*encoder.encode_ordinary(text.as_py() or ""), end_id], "<u4")
+            ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
             for start in range(0, len(ids), capacity):
                 pieces.append((doc_id.as_py(), start, ids[start : start + capacity].tobytes(), len(ids)))
             tokens += len(ids)
@@ -139,7 +139,8 @@ def pack_documents(documents: DataFrame, tokenizer_path: str, capacity: int = 10
     holds the piece's token ids as little-endian unsigned 32-bit numbers;
     doc_tokens counts the whole document with its end id. Offsets in a sequence
     are gapless from 0, and no sequence exceeds `capacity`. A NULL or empty text
-    is one piece with the end id alone; a repeated or NULL doc_id is packed row
+    is one piece with the end id alone; a text that spells one of the file's added
+    tokens gets that token's id; a repeated or NULL doc_id is packed row
     by row; an empty table gives no rows.
     """
     spark = documents.sparkSession
