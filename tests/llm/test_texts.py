@@ -74,6 +74,13 @@ def test_leaks_verbatim_and_with_other_values(spark):
     assert got[1] == 0 and got[2] > 0 and set(got) == {1, 2}
 
 
+def test_short_items_are_found_wherever_they_stand(spark):
+    item = "what colour is the old lighthouse"
+    documents = spark.createDataFrame([(i, "so " * i + item + " then") for i in range(12)], "doc_id long, text string")
+    leaks = benchmark_leaks(documents, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["cover"]) for r in leaks) == [(i, 1.0) for i in range(12)]
+
+
 def test_chat_windows_keep_turns_targets_and_budget(spark):
     turns = [(1, 0, "system", "Be brief.")]
     turns += [(1, i, "user" if i % 2 else "assistant", f"turn {i} " + "word " * (i % 7 * 10)) for i in range(1, 40)]

@@ -1,9 +1,8 @@
 """Benchmark items that occur in documents, also with other numbers, names or units.
 
 Both sides become templates: numbers, units after a number, and names inside a
-sentence turn into typed placeholders, one per word. Benchmark items offer every
-window of WINDOW template words, documents every WINDOW-th one, so any shared
-run of 2 * WINDOW - 1 words meets. A meeting fixes how item and document line
+sentence turn into typed placeholders, one per word. Both sides offer every window
+of WINDOW template words, so any shared run of that length meets. A meeting fixes how item and document line
 up; the item's whole template is then compared there, and the words behind its
 placeholders must correspond one to one.
 
@@ -40,10 +39,10 @@ def _template(text: Column) -> Column:
     return F.split(F.lower(text), " ")
 
 
-def _window_keys(template: Column, every: int) -> Column:
-    """Hashes of template windows that start at each `every`-th word."""
+def _window_keys(template: Column) -> Column:
+    """Hashes of the template windows that start at each word."""
     last = F.size(template) - WINDOW
-    starts = F.when(last >= 0, F.sequence(F.lit(0), last, F.lit(every)))
+    starts = F.when(last >= 0, F.sequence(F.lit(0), last))
     return F.transform(starts, lambda i: F.xxhash64(F.slice(template, i + 1, F.lit(WINDOW))))
 
 
@@ -64,11 +63,11 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("item")).dropna().distinct()
     items = stored(items.select("item_id", _words(F.col("item")).alias("item_words"), _template(F.col("item")).alias("item_template")), "items")
-    keys = stored(items.select("item_id", F.posexplode(_window_keys(F.col("item_template"), 1)).alias("item_at", "key")), "item_windows")
+    keys = stored(items.select("item_id", F.posexplode(_window_keys(F.col("item_template"))).alias("item_at", "key")), "item_windows")
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")).dropna()
     windows = texts.select("doc_id", _template(F.col("text")).alias("template"))
-    windows = windows.select("doc_id", F.posexplode(_window_keys(F.col("template"), WINDOW)).alias("at", "key"))
-    met = windows.join(broadcast_if_small(keys), "key").select("doc_id", "item_id", (F.col("at") * WINDOW - F.col("item_at")).alias("shift"))
+    windows = windows.select("doc_id", F.posexplode(_window_keys(F.col("template"))).alias("at", "key"))
+    met = windows.join(broadcast_if_small(keys), "key").select("doc_id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))
     met = stored(met.distinct(), "meetings")
 
     beside = texts.join(broadcast_if_small(met), "doc_id")
