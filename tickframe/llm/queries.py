@@ -13,6 +13,7 @@ from tickframe.llm.minhash_forest import near_duplicates
 from tickframe.llm.packing import pack_documents
 from tickframe.llm.quality_net import held_out, train_quality_model, with_quality
 from tickframe.llm.spelling_variants import corpus_spelling_variants
+from tickframe.llm.term_ranking import rank_documents
 from tickframe.llm.vector_lattice import near_duplicate_vectors
 from tickframe.sources.tables import read_stored
 
@@ -64,6 +65,11 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
 
 
+def documents_by_item(spark: SparkSession, base: str) -> DataFrame:
+    """The 50 documents that match each benchmark item's terms best."""
+    return rank_documents(read_stored(spark, base, "documents"), read_stored(spark, base, "benchmark"))
+
+
 def word_spellings(spark: SparkSession, base: str) -> DataFrame:
     """Every word of the corpus that occurs twice or more, with the frequent spelling it is a variant of."""
     return corpus_spelling_variants(read_stored(spark, base, "documents"))

@@ -61,11 +61,11 @@ class _Powers:
         return cls.up, cls.down
 
 
-def word_hashes(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of a slab in order, and where each text's words begin."""
+def word_hashes(data: np.ndarray, offsets: np.ndarray, apart: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words of a slab in order, and where each text's words begin; `apart` marks the bytes between words."""
     if not len(data):
         return np.zeros(0, np.uint64), np.zeros(len(offsets), np.int64)
-    word = ~_SPACE[data]
+    word = ~apart[data]
     edge = np.ones(len(data) + 1, bool)
     edge[1:-1] = ~word[:-1]
     edge[offsets] = True
