@@ -26,12 +26,12 @@ from tickframe.llm.shingles import text_slabs
 from tickframe.llm.workers import prepare_workers
 
 UNKNOWN = "und"
-STATES = 12
+STATES = 8
 # Bytes of a chunk, bytes read before it in each direction, and chunks read side by side.
 CHUNK, WARM, BESIDE = 128, 12, 2048
 # Most labelled documents that training reads, of one language and in all, and characters taken from each.
 PER_LANGUAGE, SAMPLE_ROWS, SAMPLE_CHARS = 800, 8000, 600
-STEPS, WINDOW, BATCH, RATE = 700, 48, 192, 0.01
+STEPS, WINDOW, BATCH, RATE = 400, 32, 192, 0.01
 
 _GATES = ("update", "reset", "new")
 
@@ -53,12 +53,12 @@ def new_weights(languages: int, random: np.random.Generator) -> dict[str, np.nda
     return weights | {"out": drawn(2, STATES, languages, spread=STATES**-0.5), "out_bias": np.zeros(languages, np.float32)}
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
+def _sigmoid(x: np.ndarray) -> None:
+    """Replaces `x` by its logistic function."""
     x *= 0.5
     np.tanh(x, out=x)
     x += 1
     x *= 0.5
-    return x
 
 
 def _read(weights: dict[str, np.ndarray], way: int, data: np.ndarray, kept: list[tuple] | None = None) -> np.ndarray:
@@ -68,11 +68,17 @@ def _read(weights: dict[str, np.ndarray], way: int, data: np.ndarray, kept: list
     states = np.zeros((len(data) + 1, data.shape[1], STATES), np.float32)
     for step, row in enumerate(data):
         h = states[step]
-        update = _sigmoid(byte[0][row] + h @ state[0])
-        reset = _sigmoid(byte[1][row] + h @ state[1])
+        update, reset, new = (table.take(row, axis=0) for table in byte)
+        update += h @ state[0]
+        reset += h @ state[1]
+        _sigmoid(update)
+        _sigmoid(reset)
         past = h @ state[2]
-        new = np.tanh(byte[2][row] + reset * past)
-        np.add(new, update * (h - new), out=states[step + 1])
+        new += reset * past
+        np.tanh(new, out=new)
+        mixed = np.subtract(h, new, out=states[step + 1])
+        mixed *= update
+        mixed += new
         if kept is not None:
             kept.append((update, reset, past, new))
     return states[1:]
@@ -81,9 +87,9 @@ def _read(weights: dict[str, np.ndarray], way: int, data: np.ndarray, kept: list
 def _probabilities(weights: dict[str, np.ndarray], forwards: np.ndarray, backwards: np.ndarray) -> np.ndarray:
     """Language probabilities per position, from both directions' states there."""
     scores = forwards @ weights["out"][0] + backwards @ weights["out"][1] + weights["out_bias"]
-    scores -= scores.max(axis=-1, keepdims=True)
-    np.exp(scores, out=scores)
-    scores /= scores.sum(axis=-1, keepdims=True)
+    np.exp(np.clip(scores, -80, 80, out=scores), out=scores)
+    # A product with ones sums each row much faster than a sum along its few columns.
+    scores /= scores @ np.ones((scores.shape[-1],) * 2, np.float32)
     return scores
 
 
@@ -179,7 +185,8 @@ def train_language_model(documents: DataFrame) -> LanguageModel:
     """
     place = F.xxhash64("text")
     begin = F.pmod(place, F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1
-    known = documents.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").select("lang", place.alias("place"), F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS)).alias("text"))
+    cut = F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS))
+    known = documents.where(F.col("lang").isNotNull() & _has_letter("text")).select("lang", place.alias("place"), cut.alias("text"))
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
     chosen = known.withColumn("rank", rank).where(F.col("rank") <= PER_LANGUAGE).orderBy("rank", "lang").limit(SAMPLE_ROWS)
     rows = chosen.select("text", "lang").collect()

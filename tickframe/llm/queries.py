@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm.decontamination import benchmark_leaks
+from tickframe.llm.language_net import train_language_model, with_language
 from tickframe.llm.line_dedup import dedup_lines
 from tickframe.llm.minhash_forest import near_duplicates
 from tickframe.llm.packing import pack_documents
@@ -70,6 +71,15 @@ def documents_by_item(spark: SparkSession, base: str) -> DataFrame:
     return rank_documents(read_stored(spark, base, "documents"), read_stored(spark, base, "benchmark"))
 
 
+def document_languages(spark: SparkSession, base: str) -> DataFrame:
+    """Every document's language, from a model that never saw the held-out quarter of the documents."""
+    documents = read_stored(spark, base, "documents").select("doc_id", "text", "lang")
+    kept_back = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    model = train_language_model(documents.where(~kept_back))
+    named = with_language(documents.select("doc_id", "text"), model)
+    return named.select("doc_id", kept_back.alias("held_out"), "lang_pred", F.col("lang_score").alias("score"))
+
+
 def word_spellings(spark: SparkSession, base: str) -> DataFrame:
     """Every word of the corpus that occurs twice or more, with the frequent spelling it is a variant of."""
     return corpus_spelling_variants(read_stored(spark, base, "documents"))
