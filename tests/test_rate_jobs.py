@@ -12,6 +12,7 @@ CASES = [
     (rj.zero_rate_lookup, rj.ZERO_RATE_LOOKUP_SQL, ["request_id"]),
     (rj.zero_rate_grid, rj.ZERO_RATE_GRID_SQL, ["curve_id", "as_of", "maturity"]),
     (rj.rate_request_rejects, rj.RATE_REQUEST_REJECTS_SQL, ["request_id"]),
+    (rj.curve_roll_down, rj.CURVE_ROLL_DOWN_SQL, ["curve_id", "as_of", "maturity"]),
 ]
 
 
@@ -76,3 +77,19 @@ def test_lookup_plan_broadcasts_segments(spark, sf001):
     plan = rj.zero_rate_lookup(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "BroadcastHashJoin" in plan
     assert "NestedLoop" not in plan
+
+
+def test_roll_down_passes_over_months_without_a_curve(spark):
+    day = dt.date
+    knots = [("A", day(2020, 1, 10), 1, 9.0), ("A", day(2020, 1, 10), 11, 9.0)]
+    knots += [("A", day(2020, 1, 31), 1, 1.0), ("A", day(2020, 1, 31), 11, 2.0)]
+    # February's only curve has two rates for one day, so March is compared with January.
+    knots += [("A", day(2020, 2, 28), 1, 5.0), ("A", day(2020, 2, 28), 1, 6.0), ("A", day(2020, 2, 28), 11, 6.0)]
+    knots += [("A", day(2020, 3, 31), 1, 2.0), ("A", day(2020, 3, 31), 11, 4.0), ("B", day(2020, 3, 31), 1, 2.0), ("B", day(2020, 3, 31), 2, 4.0)]
+    df = spark.createDataFrame(knots, "curve_id string, as_of date, days bigint, rate double")
+    found = [tuple(r) for r in rj.roll_down(df, [6, 21]).orderBy("maturity").collect()]
+    assert found == [
+        ("A", day(2020, 3, 31), 6, day(2020, 1, 31), pytest.approx(0.015), pytest.approx(0.03), pytest.approx(0.015)),
+        ("A", day(2020, 3, 31), 21, day(2020, 1, 31), pytest.approx(0.03), pytest.approx(0.06), pytest.approx(0.03)),
+    ]
+    assert rj.roll_down(df.limit(0)).collect() == []

@@ -80,6 +80,12 @@ def valid_knots(knots: DataFrame) -> DataFrame:
     return distinct.join(ok, CURVE_KEY, "left_semi")
 
 
+def month_end_curves(knots: DataFrame) -> DataFrame:
+    """(curve_id, as_of) of each curve_id's last valid curve in every calendar month that has one."""
+    month = F.trunc("as_of", "month").alias("_month")
+    return valid_knots(knots).groupBy("curve_id", month).agg(F.max("as_of").alias("as_of")).drop("_month")
+
+
 def segments(knots: DataFrame) -> DataFrame:
     """One row per consecutive knot pair of every valid curve, with the end segments marked open."""
     valid = valid_knots(knots)

@@ -65,14 +65,18 @@ def dated_quotes(quotes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
     )
 
 
-def delivery_order(df: DataFrame) -> list[Column]:
-    """Ordering inside one key and row date; the last row is the one that wins."""
+def delivery_order(df: DataFrame, same_file: Sequence[str] = ()) -> list[Column]:
+    """Ordering inside one key and row date; the last row is the one that wins.
+
+    `same_file` names the columns whose greatest values decide first between different rows of one file.
+    """
     filled = sum(F.col(c).isNotNull().cast("int") for c in TIE_BREAK_VALUES)
     extras = [F.col(c) for c in SERIES_EXTRAS if c in df.columns]
     return [
         F.col("row_date"),
         F.col("file_date"),
         F.col("source_file"),
+        *[F.col(c) for c in same_file],
         filled,
         *[F.col(c) for c in TIE_BREAK_VALUES],
         F.col("date"),
@@ -80,24 +84,27 @@ def delivery_order(df: DataFrame) -> list[Column]:
     ]
 
 
-def latest_delivery(df: DataFrame, keys: Sequence[str] = ("ticker",), dedupe: bool = True) -> DataFrame:
+def latest_delivery(
+    df: DataFrame, keys: Sequence[str] = ("ticker",), dedupe: bool = True, same_file: Sequence[str] = ()
+) -> DataFrame:
     """One row per key and row_date: exact repeats once, the latest delivery winning.
 
     `df` carries row_date, file_date and the series columns (see `dated_quotes`);
-    `dedupe=False` when the caller already collapsed exact repeats.
+    `dedupe=False` when the caller already collapsed exact repeats; `same_file`
+    as in `delivery_order`.
     """
     unique = df.dropDuplicates() if dedupe else df
-    w = Window.partitionBy(*keys).orderBy(*delivery_order(unique))
+    w = Window.partitionBy(*keys).orderBy(*delivery_order(unique, same_file))
     nxt = F.lead("row_date").over(w)
     return unique.withColumn("_next_day", nxt).where(~F.col("_next_day").eqNullSafe(F.col("row_date"))).drop(
         "_next_day"
     )
 
 
-def quote_series(quotes: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def quote_series(quotes: DataFrame, columns: Sequence[str] = (), same_file: Sequence[str] = ()) -> DataFrame:
     """The clean series over the whole quote history, keyed by ticker and row_date.
 
     `columns` names extra quote columns to carry (stock_splits, exchange_code,
-    industry_tag, brand_name, country).
+    industry_tag, brand_name, country); `same_file` as in `delivery_order`.
     """
-    return latest_delivery(dated_quotes(quotes, columns), ("ticker",))
+    return latest_delivery(dated_quotes(quotes, columns), ("ticker",), same_file=same_file)

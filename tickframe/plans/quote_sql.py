@@ -33,15 +33,21 @@ SELECT * FROM (
 ) WHERE row_date IS NOT NULL"""
 
 
-def latest_delivery_sql(source: str, keys: Sequence[str] = ("ticker",), extras: Sequence[str] = ()) -> str:
-    """CTE body: one row per key and row_date of `source`, the latest delivery winning."""
+def latest_delivery_sql(
+    source: str, keys: Sequence[str] = ("ticker",), extras: Sequence[str] = (), same_file: Sequence[str] = ()
+) -> str:
+    """CTE body: one row per key and row_date of `source`, the latest delivery winning.
+
+    `same_file` names the columns whose greatest values decide first between different rows of one file.
+    """
+    first = "".join(f"{c} DESC NULLS LAST, " for c in same_file)
     filled = " + ".join(f"CAST({c} IS NOT NULL AS INTEGER)" for c in _TIE_VALUES)
     ties = ", ".join(f"{c} DESC NULLS LAST" for c in [*_TIE_VALUES, "date", *[e for e in _EXTRAS if e in extras]])
     part = ", ".join([*keys, "row_date"])
     return f"""
 SELECT * EXCLUDE (rn_) FROM (
   SELECT *, row_number() OVER (PARTITION BY {part}
-            ORDER BY file_date DESC NULLS LAST, source_file DESC, ({filled}) DESC, {ties}) AS rn_
+            ORDER BY file_date DESC NULLS LAST, source_file DESC, {first}({filled}) DESC, {ties}) AS rn_
   FROM (SELECT DISTINCT * FROM {source})
 ) WHERE rn_ = 1"""
 
@@ -69,10 +75,10 @@ WINDOW w21 AS (PARTITION BY {part} ORDER BY row_date ROWS BETWEEN 20 PRECEDING A
        w60 AS (PARTITION BY {part} ORDER BY row_date ROWS BETWEEN 59 PRECEDING AND CURRENT ROW)"""
 
 
-def series_with_features_sql(extras: Sequence[str] = ()) -> str:
+def series_with_features_sql(extras: Sequence[str] = (), same_file: Sequence[str] = ()) -> str:
     """WITH clause defining `dated`, `series` and `featured` over the whole quote history."""
     return f"""WITH dated AS ({dated_quotes_sql(extras)}),
-series AS ({latest_delivery_sql("dated", extras=extras)}),
+series AS ({latest_delivery_sql("dated", extras=extras, same_file=same_file)}),
 featured AS ({features_sql("series")})
 """
 

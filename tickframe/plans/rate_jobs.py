@@ -4,14 +4,16 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickframe.operators.curves import (
+    CURVE_KEY,
     STANDARD_GRID,
     curve_status,
     grid_requests,
     interpolate,
+    month_end_curves,
     reject_reasons,
     segments,
 )
@@ -68,6 +70,27 @@ def zero_rate_grid(spark: SparkSession, base: str, grid: Sequence[int] = STANDAR
     return surface.select("curve_id", "as_of", "maturity", "rate")
 
 
+def roll_down(knots: DataFrame, grid: Sequence[int] = STANDARD_GRID) -> DataFrame:
+    """Per month-end curve and grid maturity: its rate, that of the month-end curve before it, and the change.
+
+    The curve before is the last valid one of the nearest earlier month that
+    has one. A curve_id's first month-end curve has none and gets no row.
+    """
+    ends = month_end_curves(knots)
+    wanted = ends.withColumn("maturity", F.explode(F.lit(list(grid)).cast("array<bigint>")))
+    rates = interpolate(wanted, segments(knots.join(ends, CURVE_KEY, "left_semi")))
+    w = Window.partitionBy("curve_id", "maturity").orderBy("as_of")
+    beside = rates.withColumns({"previous_as_of": F.lag("as_of").over(w), "previous_rate": F.lag("rate").over(w)})
+    return beside.where(F.col("previous_as_of").isNotNull()).select(
+        *CURVE_KEY, "maturity", "previous_as_of", "previous_rate", "rate", (F.col("rate") - F.col("previous_rate")).alias("change")
+    )
+
+
+def curve_roll_down(spark: SparkSession, base: str, grid: Sequence[int] = STANDARD_GRID) -> DataFrame:
+    """How each curve's rates moved from one month's end to the next, maturity by maturity."""
+    return roll_down(_curves(spark, base), grid)
+
+
 _KNOTS_SQL = """
 knots AS (SELECT curve_id, as_of, days, CASE WHEN isnan(rate) THEN NULL ELSE rate END AS rate FROM zero_curves),
 status AS (
@@ -120,6 +143,15 @@ requests AS (
 SELECT r.curve_id, r.as_of, r.maturity, {_RATE_SQL} AS rate
 FROM requests r {_INTERPOLATE_SQL}"""
 
+CURVE_ROLL_DOWN_SQL = "WITH " + _KNOTS_SQL + f""",
+ends AS (SELECT curve_id, max(as_of) AS as_of FROM status WHERE status = 'ok' GROUP BY curve_id, date_trunc('month', as_of)),
+steps AS (SELECT *, lag(as_of) OVER (PARTITION BY curve_id ORDER BY as_of) AS previous_as_of FROM ends),
+requests AS (SELECT *, CAST(unnest([{", ".join(str(g) for g in STANDARD_GRID)}]) AS BIGINT) AS maturity FROM ends),
+rates AS (SELECT r.curve_id, r.as_of, r.maturity, {_RATE_SQL} AS rate FROM requests r {_INTERPOLATE_SQL})
+SELECT n.curve_id, n.as_of, n.maturity, p.as_of AS previous_as_of, p.rate AS previous_rate, n.rate, n.rate - p.rate AS change
+FROM steps JOIN rates n USING (curve_id, as_of)
+JOIN rates p ON p.curve_id = steps.curve_id AND p.as_of = steps.previous_as_of AND p.maturity = n.maturity"""
+
 RATE_REQUEST_REJECTS_SQL = "WITH " + _KNOTS_SQL + """,
 requests AS (SELECT DISTINCT request_id, curve_id, as_of, maturity FROM rate_requests),
 ids AS (SELECT DISTINCT curve_id FROM zero_curves),
