@@ -143,8 +143,8 @@ def run_daily_job(
 
 
 def latest_file_date(quotes: DataFrame) -> dt.date:
-    """The newest file date among the delivered quote rows."""
-    return dated_quotes(quotes).agg(F.max("file_date")).first()[0]
+    """The newest file date among the delivered quote rows; without any, a day for which every job's output is empty."""
+    return dated_quotes(quotes).agg(F.max("file_date")).first()[0] or dt.date(1970, 1, 1)
 
 
 def most_traded(quotes: DataFrame, run_date: dt.date, k: int = 5) -> list[str]:

@@ -38,7 +38,7 @@ def panel_return_features(spark: SparkSession, base: str, output: str | None = N
     features = feature_history(_quotes(spark, base))
     output = output or run_dir(spark, "panel_return_features")
     write_feature_history(features, output)
-    return spark.read.parquet(output).select(*features.columns)
+    return spark.read.schema(features.schema).parquet(output).select(*features.columns)
 
 
 def return_summary(quotes: DataFrame) -> DataFrame:
