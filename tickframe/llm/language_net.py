@@ -19,7 +19,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm.shingles import text_slabs
@@ -29,8 +29,8 @@ UNKNOWN = "und"
 STATES = 8
 # Bytes of a chunk, bytes read before it in each direction, and chunks read side by side.
 CHUNK, WARM, BESIDE = 128, 12, 2048
-# Most labelled documents that training reads, of one language and in all, and characters taken from each.
-PER_LANGUAGE, SAMPLE_ROWS, SAMPLE_CHARS = 800, 8000, 600
+# Languages that can be learned, labelled documents that training reads of each, and characters taken from a document.
+MOST_LANGUAGES, PER_LANGUAGE, SAMPLE_CHARS = 100, 800, 600
 STEPS, WINDOW, BATCH, RATE = 400, 32, 192, 0.01
 
 _GATES = ("update", "reset", "new")
@@ -179,17 +179,18 @@ def language_scores(model: LanguageModel, data: np.ndarray, offsets: np.ndarray)
 def train_language_model(documents: DataFrame) -> LanguageModel:
     """Learns `lang` from `text`, for rows that have both.
 
-    At most SAMPLE_ROWS documents are read, at most PER_LANGUAGE of a language,
-    chosen by a hash of their text; of each, SAMPLE_CHARS characters from a
-    place that the hash gives. Without such rows the model knows no language.
+    The MOST_LANGUAGES most frequent languages are learned, each from about
+    PER_LANGUAGE distinct texts (all, if there are fewer) that a hash of the
+    text chooses; of each, SAMPLE_CHARS characters from a place that the hash
+    gives. Without such rows the model knows no language.
     """
+    known = documents.where(F.col("lang").isNotNull() & _has_letter("text"))
+    counts = known.groupBy("lang").agg(F.count("*").alias("n")).orderBy(F.desc("n"), "lang").limit(MOST_LANGUAGES)
     place = F.xxhash64("text")
+    chosen = known.join(F.broadcast(counts), "lang").where(F.pmod(place, F.lit(1 << 30)) / (1 << 30) * F.col("n") < PER_LANGUAGE)
     begin = F.pmod(place, F.greatest(F.char_length("text") - SAMPLE_CHARS + 1, F.lit(1))) + 1
     cut = F.substring("text", begin.cast("int"), F.lit(SAMPLE_CHARS))
-    known = documents.where(F.col("lang").isNotNull() & _has_letter("text")).select("lang", place.alias("place"), cut.alias("text"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    chosen = known.withColumn("rank", rank).where(F.col("rank") <= PER_LANGUAGE).orderBy("rank", "lang").limit(SAMPLE_ROWS)
-    rows = chosen.select("text", "lang").collect()
+    rows = sorted(chosen.select("lang", cut.alias("text")).distinct().collect())
     return fit([row.text.encode() for row in rows], [row.lang for row in rows])
 
 
