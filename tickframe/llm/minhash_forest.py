@@ -14,8 +14,10 @@
    sets: first each class with its most similar candidate, then every
    candidate pair that still lies in two components.
 4. Where more classes than a tree's neighbours reach share the first SHARED
-   values, and they lie in several components, all of them are compared on
-   full sets, in blocks. So a pair at the bound is missed only if it shares
+   values, and they lie in several components, all of them are compared by
+   signature, in blocks. What agrees well enough across components forms a
+   family, however many trees it shares; a family is compared on full sets
+   once, in blocks too. So a pair at the bound is missed only if it shares
    such a run in no tree: about once in 10 million at 0.8.
 
 NULL, empty and blank texts have an empty set and are linked with nothing. A
@@ -146,6 +148,36 @@ def _confirmed(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.R
         yield pa.record_batch([batch.column(0).filter(good), batch.column(1).filter(good)], ["a", "b"])
 
 
+def _likely(batches: Iterator[pa.RecordBatch], least: float) -> Iterator[pa.RecordBatch]:
+    """Links that join what hangs together by signatures that agree well enough, between ids of different components.
+
+    The rows (run, i, j, block, id, component, signature) of each block pair arrive together.
+    """
+    for rows in together(batches, 3):
+        _, i, j, *_ = rows[0]
+        n = len(rows) if i == j else sum(r[3] == i for r in rows)
+        if i != j and n in (0, len(rows)):
+            continue
+        begin = 0 if i == j else n
+        components = np.array([r[5] for r in rows])
+        signatures = np.frombuffer(b"".join(r[6] for r in rows), np.uint32).reshape(len(rows), -1).T.copy()
+        same = np.zeros((n, len(rows) - begin), np.uint8)
+        for values in signatures:
+            same += values[:n, None] == values[None, begin:]
+        near = (same >= least * len(signatures)) & (components[:n, None] != components[None, begin:])
+        yield from _joined([r[4] for r in rows], begin, near)
+
+
+def _joined(ids: list[int], begin: int, near: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """As few links as join all that `near` links, see `merge`."""
+    root = np.arange(len(ids))
+    merge(root, 0, begin, near)
+    moved = np.flatnonzero(root != np.arange(len(root)))
+    if len(moved):
+        ids = np.array(ids)
+        yield pa.record_batch([pa.array(ids[root[moved]]), pa.array(ids[moved])], ["a", "b"])
+
+
 def _common(sets: list[np.ndarray], n: int, begin: int) -> np.ndarray:
     """How many members each of the first `n` sets shares with each set from `begin` on."""
     owners = np.repeat(np.arange(len(sets)), [len(x) for x in sets])
@@ -164,20 +196,16 @@ def _common(sets: list[np.ndarray], n: int, begin: int) -> np.ndarray:
 
 
 def _linked(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
-    """Links that join what hangs together in each block pair; its rows (run, i, j, block, id, members) arrive together."""
+    """Links that join what hangs together in each block pair; its rows (family, i, j, block, id, members) arrive together."""
     for rows in together(batches, 3):
         _, i, j, *_ = rows[0]
         n = len(rows) if i == j else sum(r[3] == i for r in rows)
         if i != j and n in (0, len(rows)):
             continue
         begin = 0 if i == j else n
-        ids, sets = np.array([r[4] for r in rows]), [np.frombuffer(r[5], np.uint64) for r in rows]
+        sets = [np.frombuffer(r[5], np.uint64) for r in rows]
         sizes, both = np.array([len(x) for x in sets]), _common(sets, n, begin)
-        root = np.arange(len(rows))
-        merge(root, 0, begin, 100 * both >= percent * (sizes[:n, None] + sizes[None, begin:] - both))
-        moved = np.flatnonzero(root != np.arange(len(root)))
-        if len(moved):
-            yield pa.record_batch([pa.array(ids[root[moved]]), pa.array(ids[moved])], ["a", "b"])
+        yield from _joined([r[4] for r in rows], begin, 100 * both >= percent * (sizes[:n, None] + sizes[None, begin:] - both))
 
 
 def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
@@ -187,6 +215,12 @@ def _beside(pairs: DataFrame, values: DataFrame, column: str) -> DataFrame:
     return pairs.select("a", "b").join(x, "a").join(y, "b").select("a", "b", "x", "y")
 
 
+def _with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
+    """`rows` (with an id) and the component of each id, itself where `found` has none."""
+    others = [c for c in rows.columns if c != "id"]
+    return rows.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), *others)
+
+
 def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -225,13 +259,17 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
         found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
     runs = placed.select(F.xxhash64("tree", F.substring("label", 1, 4 * SHARED)).alias("run"), F.col("doc_id").alias("id"))
-    runs = runs.join(found, "id", "left").select("run", "id", F.coalesce("component", "id").alias("component"))
+    runs = _with_components(runs, found)
     crowded = runs.groupBy("run").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
     crowded = stored(runs.join(crowded.where(F.col("n") > NEIGHBOURS + 1).where("low < high"), "run").select("run", "id"), "crowded")
+    if not crowded.isEmpty():
+        beside = block_pairs(crowded, ["run"], BLOCK, _with_components(firsts.withColumnRenamed("doc_id", "id"), found))
+        likely = beside.mapInArrow(partial(_likely, least=percent / 100 - SLACK), "a long, b long")
+        crowded = connected_components(likely).withColumnRenamed("component", "family")
     if not crowded.isEmpty():
         crowd = texts.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text")
         sets = stored(crowd.mapInArrow(partial(_sets, k=k), "doc_id long, members binary"), "crowded_sets")
-        beside = block_pairs(crowded, ["run"], BLOCK, sets.withColumnRenamed("doc_id", "id"))
+        beside = block_pairs(crowded, ["family"], BLOCK, sets.withColumnRenamed("doc_id", "id"))
         more = beside.mapInArrow(partial(_linked, percent=percent), "a long, b long")
         found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
 
