@@ -17,6 +17,7 @@ from functools import lru_cache, partial
 import numpy as np
 import pyarrow as pa
 import tiktoken
+import tokenizers
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -44,6 +45,19 @@ def _encoder(vocabulary: bytes) -> tiktoken.Encoding:
     return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
+def token_ids(vocabulary: bytes, text: str) -> list[int]:
+    """The ids of `text`. The slower reading of the file serves texts with white space too long for the fast encoder."""
+    try:
+        return _encoder(vocabulary).encode(text, allowed_special="all")
+    except ValueError:
+        return _plain_encoder(vocabulary).encode(text, add_special_tokens=False).ids
+
+
+@lru_cache(maxsize=2)
+def _plain_encoder(vocabulary: bytes) -> tokenizers.Tokenizer:
+    return tokenizers.Tokenizer.from_buffer(vocabulary)
+
+
 class OpenWindows:
     """Open windows by remaining capacity, with a segment tree that finds the tightest fit."""
 
@@ -95,7 +109,6 @@ def best_fit(lengths: list[int], capacity: int) -> tuple[list[int], list[int], i
 
 
 def _packed(batches: Iterator[pa.RecordBatch], vocabulary, capacity: int, end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = _encoder(vocabulary.value)
     base = TaskContext.get().partitionId() << 36
     pieces: list[tuple] = []
     tokens = 0
@@ -121,7 +134,7 @@ def _packed(batches: Iterator[pa.RecordBatch], vocabulary, capacity: int, end_id
 
     for batch in batches:
         for doc_id, text in zip(batch.column(0), batch.column(1)):
-            ids = np.array([*encoder.encode(text.as_py() or "", allowed_special="all"), end_id], "<u4")
+            ids = np.array([*token_ids(vocabulary.value, text.as_py() or ""), end_id], "<u4")
             for start in range(0, len(ids), capacity):
                 pieces.append((doc_id.as_py(), start, ids[start : start + capacity].tobytes(), len(ids)))
             tokens += len(ids)
