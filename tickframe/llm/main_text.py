@@ -23,13 +23,17 @@ from tickframe.llm.workers import prepare_workers
 
 # Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|svg|title|iframe|object"
+# The rest of a tag: quotes count after an equals sign only. What the page leaves open reaches to its end, so no place is scanned twice.
+_REST = r"""(?:=\s*"[^"]*(?:"|\Z)|=\s*'[^']*(?:'|\Z)|[^>])*+(?:>|\Z)"""
 # A foreign element that ends in "/>" is empty; on the others the slash means nothing.
 _TOKEN = re.compile(
-    r"<svg\b(?:[^>\"'/]|/(?!>)|\"[^\"]*\"|'[^']*')*+/>|"
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?/][^>]*>|([^<]+|<)",
+    r"""<svg\b(?:=\s*"[^"]*"|=\s*'[^']*'|/(?!>)|[^>/])*+/>|"""
+    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b{_REST}.*?(?:</\1\s*>|\Z)"
+    rf"|<(/?)([a-z][a-z0-9:-]*)({_REST})|<[!?/][^>]*(?:>|\Z)|([^<]+|<)",
     re.I | re.S,
 )
+# Browsers nest elements no deeper.
+_DEPTH = 512
 # Elements inside running text; all others begin and end blocks.
 _INLINE = set(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -45,7 +49,8 @@ Model = dict[str, float]
 def page_blocks(page: str) -> list[tuple[str, list[str]]]:
     """(text, features) of each non-empty block in page order, references decoded and white space single."""
     blocks: list[tuple[str, list[str]]] = []
-    stack: list[tuple[str, list[str]]] = []
+    # Open elements, each with the features of all elements down to it.
+    stack: list[tuple[str, dict[str, None]]] = []
     parts: list[str] = []
     linked, in_link = 0, 0
 
@@ -53,7 +58,7 @@ def page_blocks(page: str) -> list[tuple[str, list[str]]]:
         nonlocal linked, parts
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            names = list(dict.fromkeys(name for _, own in stack for name in own))
+            names = list(stack[-1][1]) if stack else []
             size = len(text)
             names.append(f"size{min(6, int(math.log2(size + 1) / 1.5))}")
             names.append(f"linked{min(3, int(4 * linked / size))}")
@@ -84,11 +89,12 @@ def page_blocks(page: str) -> list[tuple[str, list[str]]]:
             if depth is not None:
                 del stack[depth:]
                 in_link = 0
-        elif tag not in _VOID:
+        elif tag not in _VOID and len(stack) < _DEPTH:
             if tag in _SELF_CLOSING and stack and stack[-1][0] == tag:
                 stack.pop()
             words = {w.lower() for m in _NAMES.finditer(token[4]) for w in _WORDS.findall(m[1] or m[2] or m[3] or "")}
-            stack.append((tag, [f"<{tag}>", *(f".{w}" for w in sorted(words))]))
+            own = (f"<{tag}>", *(f".{w}" for w in sorted(words)))
+            stack.append((tag, dict.fromkeys(own) if not stack else dict.fromkeys((*stack[-1][1], *own))))
     close()
     return blocks
 
