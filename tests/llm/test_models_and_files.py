@@ -4,8 +4,11 @@ import gzip
 import hashlib
 import os
 import random
+import time
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tickframe.llm import main_text as pages
@@ -114,3 +117,37 @@ def test_packing_is_an_exact_round_trip(spark):
         assert at <= 1024
     assert hashlib.sha1(str(sorted(map(str, rows))).encode()).digest() == hashlib.sha1(str(sorted(map(str, pack_documents(frame, tokenizer_path()).collect()))).encode()).digest()
     assert pack_documents(spark.createDataFrame([], "doc_id long, text string"), tokenizer_path()).count() == 0
+
+
+def test_long_white_space_is_packed(spark):
+    text = "a" + " " * 1_000_000 + "b\n" + "\n" * 300_000
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    df = spark.createDataFrame([(1, text), (1, text), (2, None)], "doc_id long, text string").withColumn("start", F.lit("clash"))
+    pieces = pack_documents(df, tokenizer_path()).collect()
+    assert {r.doc_tokens for r in pieces} == {len(tokenizer.encode(text, add_special_tokens=False).ids) + 1, 1}
+    assert sum(r.length for r in pieces if r.doc_id == 1) == 2 * max(r.doc_tokens for r in pieces)
+
+
+@pytest.mark.parametrize("opened", ["<p ", '<p x="', '<p "', "<svg ", "</", "<!", "<div>word "])
+def test_long_pages_of_unclosed_tags(opened):
+    begun = time.monotonic()
+    pages.page_blocks("<p>Text</p>" + opened * (1_000_000 // len(opened)))
+    assert time.monotonic() - begun < 10
+
+
+def test_newest_capture_by_number_and_damaged_lines(spark, tmp_path):
+    """Invented captures with 64-bit numbers, bytes outside UTF-8 in a header, and a damaged header line."""
+    version = b"1 0 Test\nURL IP-address Archive-date Content-type Archive-length\n"
+    content = b"filedesc://x.arc 0.0.0.0 20000101000000 text/plain %d\n%s\n" % (len(version), version)
+    for number in (2**62, 2**62 + 5, -7):
+        body = b"HTTP/1.1 200 OK\r\nX-Name: caf\xe9\r\nX-Number: %d\r\n\r\nsame" % number
+        content += b"http://a/%d 192.0.2.1 20000101000000 text/html %d\n%s\nhttp://broken 192.0.2.1 text/html none\n" % (number, len(body), body)
+    (tmp_path / "arc").mkdir()
+    (tmp_path / "arc" / "x.arc").write_bytes(content)
+    convert_arc_files(spark, str(tmp_path / "arc"), str(tmp_path / "warc"), newest_by="X-Number")
+    found = {r.uri: r for r in read_warc_files(spark, str(tmp_path / "warc")).collect()}
+    assert len(found) == 3
+    kept = found[f"http://a/{2**62 + 5}"]
+    assert (kept.record_type, kept.payload, kept.payload_bytes) == ("response", b"same", 4)
+    assert {r.refers_to for r in found.values()} == {None, kept.record_id}
+    assert all("X-Name: caf\xe9\r\n" in r.http for r in found.values())

@@ -5,8 +5,8 @@ its header fields; every record is one header line with these fields, the last
 being the declared length, followed by that many bytes. The converter gives each
 record what WARC asks for: a record id derived from its place in the archive (so
 a task that runs again makes the same one), an ISO timestamp, a type, and SHA-1
-digests of block and payload. Of captures with equal payloads the latest becomes
-a `response`; the others become `revisit` records that refer to it.
+digests of block and payload. Of captures with equal payloads the latest, or the
+one with the largest number in a header of choice, becomes a `response`; the others become `revisit` records that refer to it.
 
 WARC files are written by Spark's text writer, whose line separator is the blank
 line pair that ends every WARC record, and read back by declared length, so
@@ -19,6 +19,7 @@ import base64
 import gzip
 import hashlib
 import io
+import re
 import uuid
 from collections.abc import Iterator
 from functools import partial
@@ -37,7 +38,7 @@ ARC_FIELDS = {
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS_PER_FILE = 4000
 
-_RECORD = "record_id string, uri string, ip string, date string, http string, payload binary, payload_digest string, payload_bytes long"
+_RECORD = "record_id string, uri string, ip string, date string, http string, payload binary, payload_digest string, payload_bytes long, number long"
 
 
 def sha1_base32(data: bytes) -> str:
@@ -52,13 +53,15 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
     """(position, header fields, body) of each record of an ARC file, the file's description left out.
 
     Blank lines between records are skipped. A record that ends early keeps the
-    bytes there are; a header line without a length ends the file with an error.
+    bytes there are; a damaged header line is passed over, up to the next sound one.
     """
     stream, fields, position = _opened(content), ARC_FIELDS[b"1"], 0
     while line := stream.readline():
         if not line.strip():
             continue
         parts = line.rstrip(b"\r\n").rsplit(b" ", len(fields) - 1)
+        if len(parts) < len(fields) or not parts[-1].isdigit():
+            continue
         described = line.startswith(b"filedesc://")
         length = int(parts[-1])
         body = stream.read(length)
@@ -72,7 +75,13 @@ def arc_records(content: bytes) -> Iterator[tuple[int, dict[str, str], bytes]]:
         yield position, dict(zip(fields, (p.decode("utf-8", "replace") for p in parts))), body
 
 
-def _converted(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
+def _number(http: bytes, header: str | None) -> int | None:
+    """The whole number that `header` gives in an HTTP header."""
+    found = header and re.search(rb"(?im)^%s:[ \t]*(-?\d+)[ \t]*\r?$" % re.escape(header.encode()), http)
+    return int(found[1]) if found else None
+
+
+def _converted(batches: Iterator[pa.RecordBatch], payloads: bool, newest_by: str | None) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(n, {"binary": pa.binary(), "long": pa.int64()}.get(t, pa.string())) for n, t in (f.split() for f in _RECORD.split(", "))])
     for batch in batches:
         for path, content in zip(batch.column(0).to_pylist(), batch.column(1)):
@@ -87,10 +96,12 @@ def _converted(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa
                         "uri": header["url"],
                         "ip": header["ip"],
                         "date": f"{d[:4]}-{d[4:6]}-{d[6:8]}T{d[8:10]}:{d[10:12]}:{d[12:14]}Z",
-                        "http": (http + blank).decode("utf-8", "replace"),
+                        # Latin-1 gives every byte a character, so the header comes out as it went in.
+                        "http": (http + blank).decode("latin-1"),
                         "payload": payload if payloads else None,
                         "payload_digest": sha1_base32(payload),
                         "payload_bytes": len(payload),
+                        "number": _number(http, newest_by),
                     }
                 )
                 if len(rows) == 1000:
@@ -105,7 +116,7 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out = []
         for r in batch.to_pylist():
             revisit = r["refers_to"] is not None
-            block = r["http"].encode() + (b"" if revisit else r["payload"])
+            block = r["http"].encode("latin-1") + (b"" if revisit else r["payload"])
             lines = [
                 "WARC/1.1",
                 f"WARC-Type: {'revisit' if revisit else 'response'}",
@@ -124,25 +135,28 @@ def _written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([pa.array(out, pa.binary())], ["record"])
 
 
-def convert_arc_files(spark: SparkSession, source: str, target: str) -> None:
+def convert_arc_files(spark: SparkSession, source: str, target: str, newest_by: str | None = None) -> None:
     """Writes the records of all ARC files (plain or gzip) in folder `source` as WARC files into `target`.
 
-    A file is read by one task. Ties among the latest captures of a payload go
-    to the larger record id. A folder without records gives no WARC records.
+    Of equal payloads the newest stays a response: the one with the largest
+    number in the HTTP header `newest_by` (any 64-bit number, none being the
+    least), then the latest date, then the largest record id. A file is read by
+    one task. A folder without records gives no WARC records.
     """
     prepare_workers(spark)
     files = spark.read.format("binaryFile").load(source).select("path", "content")
-    described = files.mapInArrow(partial(_converted, payloads=False), _RECORD).select("record_id", "date", "payload_digest", "payload_bytes")
-    latest = described.groupBy("payload_digest", "payload_bytes").agg(F.max(F.struct("date", "record_id")).getField("record_id").alias("refers_to"))
+    described = files.mapInArrow(partial(_converted, payloads=False, newest_by=newest_by), _RECORD)
+    described = described.select("record_id", "number", "date", "payload_digest", "payload_bytes")
+    latest = described.groupBy("payload_digest", "payload_bytes").agg(F.max(F.struct("number", "date", "record_id")).getField("record_id").alias("refers_to"))
     revisits = described.join(latest, ["payload_digest", "payload_bytes"]).where("record_id <> refers_to").select("record_id", "refers_to")
-    records = files.mapInArrow(partial(_converted, payloads=True), _RECORD).join(revisits, "record_id", "left")
+    records = files.mapInArrow(partial(_converted, payloads=True, newest_by=None), _RECORD).join(revisits, "record_id", "left")
     written = records.mapInArrow(_written, "record binary").select(F.col("record").cast("string").alias("value"))
     written.write.option("lineSep", "\r\n\r\n").option("compression", "gzip").option("maxRecordsPerFile", RECORDS_PER_FILE).text(target)
 
 
 def _read(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.RecordBatch]:
     names = ["record_id", "record_type", "refers_to", "uri", "date", "payload_digest", "http", "payload"]
-    schema = pa.schema([(n, pa.binary() if n == "payload" else pa.string()) for n in names])
+    schema = pa.schema([*((n, pa.binary() if n == "payload" else pa.string()) for n in names), ("payload_bytes", pa.int64())])
     for batch in batches:
         for content in batch.column(0):
             stream, rows = _opened(content.as_py()), []
@@ -162,8 +176,9 @@ def _read(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.Reco
                         "uri": header.get("warc-target-uri"),
                         "date": header.get("warc-date"),
                         "payload_digest": header.get("warc-payload-digest", "").removeprefix("sha1:"),
-                        "http": http.decode("utf-8", "replace"),
+                        "http": http.decode("latin-1"),
                         "payload": payload if payloads and header["warc-type"] == "response" else None,
+                        "payload_bytes": len(payload) if header["warc-type"] == "response" else None,
                     }
                 )
                 if len(rows) == 1000:
@@ -175,10 +190,11 @@ def _read(batches: Iterator[pa.RecordBatch], payloads: bool) -> Iterator[pa.Reco
 def read_warc_files(spark: SparkSession, source: str, payloads: bool = True) -> DataFrame:
     """One row per record of the WARC files (plain or gzip) in folder `source`.
 
-    `http` holds the archived HTTP header; `payload` is NULL for revisits, and
-    for all records when `payloads` is false.
+    `http` holds the archived HTTP header, a character per byte; `payload` is
+    NULL for revisits, and for all records when `payloads` is false;
+    `payload_bytes` is measured, NULL for revisits.
     """
     prepare_workers(spark)
     files = spark.read.format("binaryFile").load(source).select("content")
-    schema = "record_id string, record_type string, refers_to string, uri string, date string, payload_digest string, http string, payload binary"
+    schema = "record_id string, record_type string, refers_to string, uri string, date string, payload_digest string, http string, payload binary, payload_bytes long"
     return files.mapInArrow(partial(_read, payloads=payloads), schema)
