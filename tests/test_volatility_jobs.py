@@ -85,3 +85,21 @@ def test_empty_quotes(spark):
     empty = spark.createDataFrame([], QUOTE_SCHEMA)
     assert vj.sorted_portfolios(empty).collect() == []
     assert vj.forecast_volatility(empty).collect() == []
+    assert vj.decayed_volatility(empty).collect() == []
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+@pytest.mark.parametrize("decay", [0.94, 0.05])
+def test_decayed_volatility_equals_its_recursion(spark, request, tables, decay):
+    """A decay of 0.05 forgets so fast that a history spans many segments."""
+    rows = vj.exponential_volatility(spark, request.getfixturevalue(tables), decay).orderBy("ticker", "date").collect()
+    ticker, variance, expected = None, None, []
+    for row in rows:
+        if row.ticker != ticker:
+            ticker, variance = row.ticker, None
+        if row.log_return is not None:
+            square = row.log_return**2
+            variance = square if variance is None else decay * variance + (1 - decay) * square
+        expected.append(-1.0 if variance is None else variance**0.5)
+    assert len({(r.ticker, r.date) for r in rows}) == len(rows) > 0
+    assert [-1.0 if r.ewm_volatility is None else r.ewm_volatility for r in rows] == pytest.approx(expected, rel=1e-9, abs=1e-15)

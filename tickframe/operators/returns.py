@@ -19,6 +19,7 @@ ordering, so they run in the stage that built the series.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -96,3 +97,33 @@ def add_return_features(
         df = df.withColumns(rolling)
     helpers = [c for c in needed - set(wanted) if c not in series.columns]
     return df.drop(*helpers)
+
+
+def add_decayed_volatility(
+    df: DataFrame, decay: float = 0.94, returns: str = "log_return", keys: Sequence[str] = ("ticker",), order: str = "row_date"
+) -> DataFrame:
+    """Adds ewm_volatility: the square root of a variance that forgets old returns by `decay` (between 0 and 1) a step.
+
+    The variance starts at the first return's square; each later return r makes
+    it decay * variance + (1 - decay) * r**2. Rows without a return keep the
+    value before them, NULL before the first.
+
+    Unrolled, that is a sum of squares weighted by powers of `decay`. Their
+    range would overflow over a long history, so the sum runs over segments of
+    returns, and what the segments before leave over is added.
+    """
+    length = max(1, int(200 / -math.log(decay)))
+    rows = Window.partitionBy(*keys).orderBy(order)
+    past = rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step = F.count(returns).over(past) - 1
+    df = df.withColumns({"_segment": F.floor(step / length), "_slot": F.pmod(step, F.lit(length))})
+    first = (F.col("_segment") == 0) & (F.col("_slot") == 0)
+    square = F.when(first, 1.0).otherwise(1 - decay) * F.col(returns) ** 2
+    within = Window.partitionBy(*keys, "_segment").orderBy(order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = df.withColumn("_sum", F.sum(square * F.pow(F.lit(decay), -F.col("_slot"))).over(within) * F.pow(F.lit(decay), F.col("_slot")))
+    ends = F.when((F.col("_slot") == length - 1) & F.col(returns).isNotNull(), F.struct("_segment", "_sum"))
+    df = df.withColumn("_ends", F.collect_list(ends).over(past))
+    before = F.filter("_ends", lambda end: end["_segment"] < F.col("_segment"))
+    left_over = F.aggregate(before, F.lit(0.0), lambda total, end: total * decay**length + end["_sum"])
+    variance = F.col("_sum") + left_over * F.pow(F.lit(decay), F.col("_slot") + 1)
+    return df.withColumn("ewm_volatility", F.sqrt(variance)).drop("_segment", "_slot", "_sum", "_ends")

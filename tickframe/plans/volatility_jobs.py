@@ -1,4 +1,4 @@
-"""Jobs that put rolling volatilities to use: portfolios sorted by them, and a forecast of them."""
+"""Volatility that forgets old returns gradually, portfolios sorted by volatility, and a forecast of it."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickframe.operators.returns import ROLLING, add_return_features
+from tickframe.operators.returns import ROLLING, add_decayed_volatility, add_return_features
 from tickframe.operators.series import quote_series
 from tickframe.plans.forecast import fit_least_squares, predict
 from tickframe.plans.quote_sql import series_with_features_sql
@@ -100,6 +100,18 @@ def volatility_forecast(spark: SparkSession, base: str, cutoff: dt.date | None =
     return scored.select("ticker", "date", "volatility_p21", "target", "split", "prediction")
 
 
+def decayed_volatility(quotes: DataFrame, decay: float = 0.94) -> DataFrame:
+    """(ticker, date, log_return, ewm_volatility) for every series row, see `add_decayed_volatility`."""
+    series = quote_series(quotes, same_file=("close", "dividends"))
+    weighted = add_decayed_volatility(add_return_features(series, features=["log_return"]), decay)
+    return weighted.select("ticker", F.col("row_date").alias("date"), "log_return", "ewm_volatility")
+
+
+def exponential_volatility(spark: SparkSession, base: str, decay: float = 0.94) -> DataFrame:
+    """Exponentially weighted volatility of daily log returns for every ticker and date."""
+    return decayed_volatility(read_stored(spark, base, "quotes"), decay)
+
+
 VOLATILITY_PORTFOLIOS_SQL = series_with_features_sql(same_file=("close", "dividends")) + """,
 formation AS (SELECT date_trunc('month', row_date) AS m, max(row_date) AS row_date FROM series GROUP BY m),
 held AS (
