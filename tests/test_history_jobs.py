@@ -1,7 +1,9 @@
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_same_rows, duckdb_over
+from tickframe.functions import utc_instant
 from tickframe.plans import history_jobs as hj
 from tickframe.sources.tables import read_stored
 
@@ -79,3 +81,10 @@ def test_regression_matches_numpy_least_squares(spark, sf001):
         resid = y - x @ beta
         r2 = 1 - resid @ resid / ((y - y.mean()) @ (y - y.mean()))
         assert fit["r2"] == pytest.approx(r2, rel=1e-6)
+
+
+def test_instants_in_every_usual_form(spark):
+    forms = ["2015-01-02 00:00:00-05:00", "2015-01-02T00:00:00-05:00", "2015-01-02T00:00:00.250-05:00", "2015-01-02T05:00:00Z", "2015-01-02 00:00:00", "2015-01-02", "x"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(forms)], "i int, t string").select("i", F.unix_millis(utc_instant("t")).alias("ms"))
+    whole = 1420174800000
+    assert [r.ms for r in df.orderBy("i").collect()] == [whole, whole, whole + 250, whole, None, None, None]

@@ -4,6 +4,7 @@ import pyarrow as pa
 import pyarrow.feather as feather
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tickframe.schemas import QUOTE_SCHEMA, RATE_REQUEST_SCHEMA
 from tickframe.sources.readers import file_format, read_table, scan_drifting_csv, scan_feather
@@ -140,3 +141,11 @@ def test_unknown_header_names_fail(spark, scratch):
     _write_csv(quotes.withColumnRenamed("close", "last"), f"{scratch}/renamed", "gzip")
     with pytest.raises(ValueError, match="outside the schema"):
         scan_drifting_csv(spark, scratch, QUOTE_SCHEMA, align_by_name=True)
+
+
+def test_missing_number_tokens_are_null(spark, tmp_path):
+    """Made-up rows: `NA` is a missing volume but a real ticker."""
+    (tmp_path / "a.csv").write_text("ticker,volume,close\nNA,NA,1.5\nAAA,12,nan\nBBB,,2\n")
+    found = read_table(spark, str(tmp_path / "a.csv"), T.StructType().add("ticker", "string").add("volume", "long").add("close", "double"))
+    assert sorted((r.ticker, r.volume) for r in found.collect()) == [("AAA", 12), ("BBB", None), ("NA", None)]
+    assert found.dtypes == [("ticker", "string"), ("volume", "bigint"), ("close", "double")]

@@ -10,7 +10,6 @@ from tickframe.schemas import QUOTE_SCHEMA, RATE_REQUEST_SCHEMA, ZERO_CURVE_SCHE
 from tickframe.streaming.quote_streams import (
     QuoteTables,
     clean_quotes,
-    compact_deliveries,
     current_features,
     deliveries,
     feature_batch,
@@ -112,32 +111,6 @@ def test_ingest_and_features_follow_deliveries_across_restarts(spark, scratch):
     _same(current_features(spark, tables), feature_history(everything))
 
 
-def test_compaction_keeps_the_tables(spark, scratch):
-    rows, days = made_up_deliveries()
-    incoming, root = f"{scratch}/incoming", f"{scratch}/tables"
-    tables = QuoteTables(root)
-    cuts = [days[60], days[120]]
-    phases = [
-        lambda r: _file_day(r) < cuts[0],
-        lambda r: cuts[0] <= _file_day(r) < cuts[1],
-        lambda r: _file_day(r) >= cuts[1],
-    ]
-    for phase, keep in enumerate(phases):
-        _deliver(spark, rows, incoming, phase, keep)
-        run_until_idle(start_feature_stream(spark, incoming, root, max_files_per_trigger=50, available_now=True), 600)
-        if phase < 2:
-            before = deliveries(spark, tables).count()
-            upto = compact_deliveries(spark, tables)
-            after = deliveries(spark, tables).count()
-            # The first phase holds exact repeats and two rows for one key in one file; they fold away.
-            assert upto is not None and (after < before if phase == 0 else after <= before)
-            assert compact_deliveries(spark, tables) == upto
-    everything = spark.createDataFrame(rows, QUOTE_SCHEMA)
-    clean, _ = split_quotes(everything)
-    _same(clean_quotes(spark, tables), clean)
-    _same(current_features(spark, tables), feature_history(everything))
-
-
 def test_a_replayed_batch_changes_nothing(spark, scratch):
     rows, days = made_up_deliveries()
     incoming, root = f"{scratch}/incoming", f"{scratch}/tables"

@@ -57,8 +57,13 @@ def file_date(path: str | Column) -> Column:
 
 
 def utc_instant(text: str | Column) -> Column:
-    """A timestamp text with its UTC offset, as an instant; NULL if it does not parse."""
-    return F.try_to_timestamp(as_col(text), F.lit(INSTANT_FORMAT))
+    """A timestamp text with its UTC offset, as an instant; NULL if it does not parse or has no offset.
+
+    A `T` between date and time, fractions of a second and `Z` are understood too.
+    """
+    text = as_col(text)
+    with_offset = text.rlike(r"\d:\d{2}(\.\d+)?\s*(Z|[+-]\d{2}:?\d{2})$")
+    return F.coalesce(F.try_to_timestamp(text, F.lit(INSTANT_FORMAT)), F.when(with_offset, F.try_to_timestamp(text)))
 
 
 def compact_date(value: str | Column) -> Column:

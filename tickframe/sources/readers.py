@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickframe.session import ship_package
-from tickframe.sources.csv_options import CSV_READ
+from tickframe.sources.csv_options import CSV_READ, typed_value
 
 # Suffixes read_table understands, longest first, and the format each one picks.
 SUFFIX_FORMATS = [(".csv.gz", "csv"), (".csv", "csv"), (".parquet", "parquet"), (".feather", "feather")]
@@ -47,14 +47,12 @@ def _missing(err: AnalysisException) -> bool:
 def read_csv(spark: SparkSession, path: str | list[str], schema: T.StructType) -> DataFrame:
     """CSV with a header under a declared schema; the header must name the schema's columns in order.
 
-    Spaces at either end of a value are kept, and a malformed row fails the read.
+    Spaces at either end of a text are kept, and a malformed row fails the read.
+    Outside text columns, tokens for a missing value such as `NA` are NULL.
     """
-    return (
-        spark.read.schema(schema)
-        .options(**CSV_READ)
-        .option("recursiveFileLookup", True)
-        .csv(path)
-    )
+    texts = T.StructType([T.StructField(f.name, T.StringType()) for f in schema.fields])
+    rows = spark.read.schema(texts).options(**CSV_READ).option("recursiveFileLookup", True).csv(path)
+    return rows.select(*[typed_value(F.col(f"`{f.name}`"), f).alias(f.name) for f in schema.fields])
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:

@@ -23,8 +23,6 @@ Storage is merge-on-read, which needs no table format beyond Parquet:
 Each batch writes its own `batch_id` partition with dynamic partition
 overwrite, so a batch replayed after a failure replaces its earlier attempt
 and the stream restarts from its checkpoint without loss or repeats.
-Between runs, `compact_deliveries` folds the log into a snapshot of the
-winning rows, so reading the clean table does not grow with every re-send.
 """
 
 from __future__ import annotations
@@ -128,57 +126,14 @@ class QuoteTables:
         self.deliveries = f"{self.root}/deliveries"
         self.features = f"{self.root}/features"
         self.first_dates = f"{self.root}/first_dates"
-        self.compacted = f"{self.root}/compacted"
-        self.compactions = f"{self.root}/compactions"
 
     def checkpoint(self, name: str) -> str:
         return f"{self.root}/_checkpoints/{name}"
 
 
-_COMPACTIONS_SCHEMA = T.StructType([T.StructField("upto", T.LongType())])
-
-
-def latest_compaction(spark: SparkSession, tables: QuoteTables) -> int | None:
-    """The last batch folded into a compacted snapshot, or None before the first compaction."""
-    return _read_log(spark, tables.compactions, _COMPACTIONS_SCHEMA).agg(F.max("upto")).first()[0]
-
-
 def deliveries(spark: SparkSession, tables: QuoteTables) -> DataFrame:
-    """The delivery log as it stands: the latest snapshot, then every batch after it."""
-    log = _read_log(spark, tables.deliveries, DELIVERY_SCHEMA)
-    upto = latest_compaction(spark, tables)
-    if upto is None:
-        return log
-    snapshot = (
-        spark.read.schema(T.StructType(DELIVERY_SCHEMA.fields[:-1]))
-        .parquet(f"{tables.compacted}/upto={upto}")
-        .withColumn("batch_id", F.lit(upto).cast("bigint"))
-    )
-    return snapshot.unionByName(log.where(F.col("batch_id") > upto))
-
-
-def compact_deliveries(spark: SparkSession, tables: QuoteTables) -> int | None:
-    """Folds the delivery log into a snapshot: the winning row per ticker and row date, and every quarantined row.
-
-    The clean table and the features read the same rows as before, since the
-    winner rule does not depend on which batch a row came in. The snapshot is
-    written first and recorded after, so an interrupted compaction leaves the
-    log as it was. Log partitions folded into a snapshot are no longer read;
-    removing them is left to the table's retention. Returns the last batch
-    folded in, or None when the log is empty. Run it between stream runs.
-    """
-    current = deliveries(spark, tables)
-    upto = current.agg(F.max("batch_id")).first()[0]
-    if upto is None or upto == latest_compaction(spark, tables):
-        return upto
-    keyed = current.where(F.col("reason").isNull()).drop("batch_id")
-    winners = latest_delivery(keyed)
-    bad = current.where(F.col("reason").isNotNull()).drop("batch_id")
-    columns = [f.name for f in DELIVERY_SCHEMA.fields[:-1]]
-    folded = winners.select(*columns).unionByName(bad.select(*columns))
-    folded.hint("rebalance").write.mode("overwrite").parquet(f"{tables.compacted}/upto={upto}")
-    spark.createDataFrame([(upto,)], _COMPACTIONS_SCHEMA).write.mode("append").parquet(tables.compactions)
-    return upto
+    """Every row delivered so far, with the batch it came in."""
+    return _read_log(spark, tables.deliveries, DELIVERY_SCHEMA)
 
 
 def quarantine(spark: SparkSession, tables: QuoteTables) -> DataFrame:
