@@ -100,11 +100,29 @@ def test_vectors_match_brute_force(spark):
         assert (r["n_links"], r["component_id"]) == ((close[i].sum(), expected[i]) if i < 10_000 else (0, i))
 
 
-@pytest.mark.parametrize("whole", [True, False])
-def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, whole):
+@pytest.mark.parametrize("length", [8, 32, 64, 512])
+def test_lattice_cells_hold_close_pairs_together(length):
+    random_ = np.random.default_rng(length)
+    unit = lambda x: x / np.linalg.norm(x, axis=1, keepdims=True)
+    one = unit(random_.normal(size=(20_000, length)))
+    away = random_.normal(size=one.shape)
+    away = unit(away - (away * one).sum(axis=1, keepdims=True) * one)
+    other = 0.93 * one + np.sqrt(1 - 0.93**2) * away
+
+    def together(a, b):
+        met = np.zeros(len(a), bool)
+        for table in range(vector_lattice.TABLES):
+            theirs = vector_lattice._cells(b, table)
+            for mine in vector_lattice._cells(a, table):
+                met |= np.any([mine == cell for cell in theirs], axis=0)
+        return met.mean()
+
+    assert together(one, other) >= 0.998
+    assert together(one, np.roll(one, 1, axis=0)) < 0.5
+
+
+def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch):
     monkeypatch.setattr(vector_lattice, "CELL_BLOCK", 700)
-    if not whole:
-        monkeypatch.setattr(vector_lattice, "WHOLE", 0)
     random_ = np.random.default_rng(5)
     unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
     # All vectors are at a cosine of about 0.75 to each other; the last 300 have a partner at about 0.94.
@@ -116,7 +134,7 @@ def test_pairs_in_a_crowded_region_are_found(spark, monkeypatch, whole):
     frame = spark.createDataFrame([(i, v.tolist(), 1) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>, label int")
     got = {r["vec_id"]: r["n_links"] for r in near_duplicate_vectors(frame).collect()}
     missed = sum(got[i] != n for i, n in enumerate(close.sum(axis=1)))
-    assert missed == 0 if whole else missed <= 0.01 * close.any(axis=1).sum()
+    assert missed <= 0.01 * close.any(axis=1).sum()
 
 
 def test_pairs_in_a_large_family_are_found(spark):
