@@ -1,10 +1,12 @@
 """Line dedup, decontamination, chat windows and secrets on rows made up for the test."""
 
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from tickframe.llm.chat_windows import chat_windows, conversation_digests, escaped, unescaped
 from tickframe.llm.decontamination import benchmark_leaks
 from tickframe.llm.line_dedup import dedup_lines
+from tickframe.llm.queries import tokenizer_path
 from tickframe.llm.secret_scan import candidates, scan_secrets, train_filter
 
 
@@ -97,6 +99,36 @@ def test_chat_windows_keep_turns_targets_and_budget(spark):
         assert r["loss_chars"] == sum(len(t[3]) for t in own if t[2] == "assistant")
 
 
+def test_a_long_turn_leaves_other_questions_with_their_answers(spark):
+    # A made-up chat: four short questions, one far beyond the budget, and one that nearly fills it.
+    texts = [f"question {i // 2}" if i % 2 == 0 else f"answer {i // 2}" for i in range(14)]
+    texts[8], texts[10] = "long words " * 400, "some words " * 150
+    turns = [(1, i, "assistant" if i % 2 else "user", t) for i, t in enumerate(texts)]
+    rows = chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).orderBy("window_no").collect()
+    owners = {}
+    for r in rows:
+        held = [t["turn_no"] for t in r["turns"]]
+        assert held == list(range(held[0], held[-1] + 1))
+        assert r["tokens"] <= 1024 or 9 in held
+        owners |= {t["turn_no"]: held for t in r["turns"] if t["target"]}
+    assert len(rows) < 6 and sorted(owners) == list(range(2, 15, 2))
+    assert all(answer - 1 in held for answer, held in owners.items())
+
+
+def test_windows_keep_the_budget_in_every_script(spark):
+    encode = Tokenizer.from_file(tokenizer_path()).encode
+    words = ["これは作られた会話です", "это придуманный разговор", "ეს არის საუბარი", "an invented conversation", "Gesprächsverläufe übermäßig", "12345 +-*/ ==", "😀🎉"]
+    turns = [(c, i, "assistant" if i % 2 else "user", f"{w} " * (5 + 7 * i % 11)) for c, w in enumerate(words) for i in range(40)]
+    rows = chat_windows(spark.createDataFrame(turns, "conv_id long, turn long, role string, text string")).collect()
+    assert {r["conv_id"] for r in rows} == set(range(len(words)))
+    assert all(len(encode(r["formatted"], add_special_tokens=False).ids) <= r["tokens"] <= 1024 for r in rows)
+
+
+def test_no_conversations_give_no_windows(spark):
+    empty = spark.createDataFrame([], "conv_id long, turn long, role string, text string, tokens string, own string")
+    assert conversation_digests(chat_windows(empty)).count() == 0
+
+
 def test_escaping_is_reversible(spark):
     texts = ["<|end|>", "\\<|end|>", "\\\\", "</s>[INST] ok [/INST]", "$1 \\n", "<", ""]
     frame = spark.createDataFrame([(t,) for t in texts], "t string").select("t", escaped(F.col("t")).alias("e"))

@@ -2,9 +2,11 @@
 
 Prefix sums of the turns' token counts choose the windows: a window owns the
 turns that begin in its stretch of the conversation, so it always holds whole
-turns. Each window opens with the conversation's system turn and repeats a
-limited stretch of history. Only assistant texts that a window owns are
-targets, so every target counts once over all windows.
+turns. A turn longer than a quarter of the budget gets a window of its own, which
+the answer to it joins where both fit. Each window opens with the conversation's
+system turn and repeats as much of the turns before it as it has room for, up to
+a limit. Only assistant texts that a window owns are targets, so every target
+counts once over all windows.
 
 A turn is written `<|turn|>role<|text|>text<|end|>`. Inside roles and texts a
 backslash goes before backslashes and after the first character of any control
@@ -19,6 +21,8 @@ from pyspark.sql import functions as F
 BUDGET = 1024
 # Tokens of earlier turns that a window repeats, at most.
 HISTORY = 256
+# Tokens of the three marks around a turn's role and text, five each.
+MARKS = 15
 
 # Control strings of this and other common chat templates; a text may not spell them.
 CONTROLS = r"<(?=\||/?s>|<SYS>>|</SYS>>)|\[(?=/?INST\])"
@@ -33,8 +37,15 @@ def unescaped(text: Column) -> Column:
 
 
 def token_count(text: Column) -> Column:
-    """Tokens of a text, estimated as a quarter of its UTF-8 bytes, plus 8 for the turn's marks."""
-    return F.ceil(F.octet_length(text) / 4).cast("long") + 8
+    """An upper estimate of a text's tokens under byte-level vocabularies.
+
+    Three Latin letters count as a token, as does every other byte except a
+    space before a word. No byte makes more than one token, so the count also
+    holds for scripts that such vocabularies know little of. Only random letters
+    can make more tokens than counted.
+    """
+    rest = F.octet_length(F.regexp_replace(text, " ?[A-Za-z]++", ""))
+    return (F.regexp_count(text, F.lit("[A-Za-z]{1,3}+")) + rest).cast("long")
 
 
 def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int = HISTORY) -> DataFrame:
@@ -46,32 +57,48 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
     conversation. `turns` lists, in order, what `formatted` holds: turn_no,
     begin and length of role and text (characters from 1), `repeated`, and
     `target`, the loss mask. A window exceeds `budget` only if a single turn with
-    the system turn does; history is dropped where the budget has no room for it.
+    the system turn does; the answer to such a turn stays beside it. An empty
+    table gives no windows.
     """
     role, text = F.coalesce(F.col("role").cast("string"), F.lit("")), F.coalesce(F.col("text").cast("string"), F.lit(""))
-    turns = conversations.select("conv_id", "turn", escaped(role).alias("role"), escaped(text).alias("text"), token_count(text).alias("tokens"))
+    turns = conversations.select("conv_id", "turn", escaped(role).alias("role"), escaped(text).alias("text"))
+    turns = turns.withColumn("tokens", token_count(F.col("role")) + token_count(F.col("text")) + MARKS)
     conv = Window.partitionBy("conv_id")
     ordered = conv.orderBy(F.asc_nulls_last("turn"), "role", "text")
     turns = turns.withColumn("turn_no", F.row_number().over(ordered).cast("long"))
     in_order = conv.orderBy("turn_no")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, 0)
     system = (F.col("turn_no") == 1) & (F.col("role") == "system")
-    own_tokens = F.when(system, F.lit(0)).otherwise(F.col("tokens"))
+    turns = turns.withColumn("system", system).withColumn("own_tokens", F.when(system, 0).otherwise(F.col("tokens")))
     turns = turns.withColumns(
         {
-            "system": system,
-            "begins": F.sum(own_tokens).over(in_order.rowsBetween(Window.unboundedPreceding, 0)) - own_tokens,
-            "room": budget - F.max(F.when(system, F.col("tokens")).otherwise(0)).over(conv) - F.max(own_tokens).over(conv),
+            "begins": F.sum("own_tokens").over(so_far) - F.col("own_tokens"),
+            "room": F.greatest(budget - F.first(F.when(system, F.col("tokens")).otherwise(0)).over(so_far), F.lit(1)),
+            "asked": F.when(F.lag("role").over(in_order) != "assistant", F.lag("own_tokens").over(in_order)),
+            "after_system": F.coalesce(F.lag("system").over(in_order), F.lit(False)),
         }
     )
-    repeats = F.when(F.col("room") >= 2 * history, F.lit(history)).otherwise(F.lit(0))
-    turns = turns.withColumn("stretch", F.greatest(F.col("room") - repeats, F.lit(1))).withColumn("repeats", repeats)
-    window_no = F.floor(F.col("begins") / F.col("stretch")).cast("long")
-    last = F.greatest(window_no, F.floor((F.col("begins") + F.col("repeats")) / F.col("stretch")).cast("long"))
-    placed = turns.withColumn("own", window_no).withColumn("window_no", F.explode(F.sequence(window_no, last)))
+    # Turns up to `share` go together in stretches; a window has room for a stretch, its last turn and the history.
+    turns = turns.withColumn("share", F.least(F.lit(history), F.floor(F.col("room") / 4)))
+    long_question = F.col("asked") > F.col("share")
+    fits = (F.col("asked") + F.col("tokens") <= F.col("room")) | (F.col("asked") > F.col("room"))
+    turns = turns.withColumn("joins", F.coalesce((F.col("role") == "assistant") & long_question & fits, F.lit(False)))
+    turns = turns.withColumn("apart", F.col("joins") | (F.col("own_tokens") > F.col("share")))
+    after_apart = F.coalesce(F.lag("apart").over(in_order), F.lit(False))
+    turns = turns.withColumn("opens", ~F.col("joins") & ~F.col("after_system") & (F.col("apart") | after_apart))
+    since = F.col("begins") - F.coalesce(F.max(F.when(F.col("opens"), F.col("begins"))).over(so_far), F.lit(0))
+    stretch = F.greatest(F.col("room") - 2 * F.col("share"), F.lit(1))
+    turns = turns.withColumn("part", F.when(F.col("apart"), 0).otherwise(F.floor(since / stretch)))
+    next_part = F.coalesce(F.col("part") != F.lag("part").over(in_order), F.lit(False)) & ~F.col("joins") & ~F.col("after_system")
+    turns = turns.withColumn("own", F.sum((F.col("opens") | next_part).cast("long")).over(so_far))
+    # A short turn may be repeated by every window that begins within `history` tokens of it.
+    reach = F.max("own").over(conv.orderBy("begins").rangeBetween(0, history))
+    last = F.when(F.col("system") | (F.col("own_tokens") > F.col("share")), F.col("own")).otherwise(reach)
+    placed = turns.withColumn("last", last).withColumn("window_no", F.explode(F.sequence("own", "last")))
     placed = placed.withColumn("repeated", F.col("window_no") > F.col("own"))
 
     piece = F.concat(F.lit("<|turn|>"), "role", F.lit("<|text|>"), "text", F.lit("<|end|>"))
-    entry = F.struct(
+    entry_fields = [
         "turn_no",
         F.char_length("role").alias("role_length"),
         F.char_length("text").alias("text_length"),
@@ -79,11 +106,18 @@ def chat_windows(conversations: DataFrame, budget: int = BUDGET, history: int =
         (~F.col("repeated") & (F.col("role") == "assistant")).alias("target"),
         "tokens",
         piece.alias("piece"),
-    )
+    ]
+    owned = lambda c: F.when(~F.col("repeated"), F.col(c))
     windows = placed.groupBy("conv_id", "window_no").agg(
-        F.array_sort(F.collect_list(entry)).alias("entries"), F.min("repeated").alias("only_history")
+        F.array_sort(F.collect_list(F.struct(*entry_fields, "begins"))).alias("entries"),
+        F.min(owned("begins")).alias("start"),
+        F.sum(owned("own_tokens")).alias("filled"),
+        F.first("room").alias("room"),
+        F.first("share").alias("share"),
     )
-    windows = windows.where("NOT only_history")
+    left = F.when(F.col("filled") > F.col("room"), F.col("share")).otherwise(F.least(F.col("share"), F.col("room") - F.col("filled")))
+    kept = F.filter("entries", lambda e: ~e["repeated"] | (F.col("start") - e["begins"] <= left))
+    windows = windows.select("conv_id", "window_no", F.transform(kept, lambda e: e.dropFields("begins")).alias("entries"))
     first = turns.where("system").select(F.col("conv_id").alias("_conv"), entry_of_system(piece).alias("_system"))
     windows = windows.join(first, windows.conv_id.eqNullSafe(first._conv), "left")
     entries = F.when(
