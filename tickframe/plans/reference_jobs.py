@@ -36,6 +36,15 @@ def read_factor_files(spark: SparkSession, paths) -> DataFrame:
     return lines_of_text(text)
 
 
+def load_factor_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly factor returns, as in `factor_returns`, of the factor files below `folder`, such as factors/monthly.csv.
+
+    file_name holds a file's folder and name.
+    """
+    lines = read_factor_files(spark, f"{folder.rstrip('/')}/*/*.csv")
+    return monthly_rows(lines.withColumn("file_name", F.regexp_extract("file_name", "[^/]+/[^/]+$", 0)))
+
+
 EXCHANGE_GROUP_LISTS_SQL = """
 SELECT exchange_group, CAST(row_number() OVER (ORDER BY first_pos) AS BIGINT) AS group_order, codes, n_codes
 FROM (SELECT exchange_group, list(exchange_code ORDER BY pos) AS codes, count(*) AS n_codes, min(pos) AS first_pos
