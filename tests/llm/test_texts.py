@@ -76,6 +76,17 @@ def test_leaks_verbatim_and_with_other_values(spark):
     assert got[1] == 0 and got[2] > 0 and set(got) == {1, 2}
 
 
+def test_longer_names_and_short_items(spark):
+    renamed = ITEM.replace("Ann", "Mary Ann").replace("Bob", "Jim Bob Lee").replace("12", "12 000")
+    table = " ".join(str(i) for i in range(3000))
+    documents = [(1, f"It is so. {renamed} again."), (2, "He asked: why is water wet? Nobody knew"), (3, table), (3, table), (4, "why not")]
+    items = [(7, ITEM), (8, "why is water wet?"), (9, "1 2 3 4 5 6 7 8"), (10, "why"), (7, ITEM)]
+    documents = spark.createDataFrame([(*d, 0, "x") for d in documents], "doc_id long, text string, item_id int, template string")
+    leaks = benchmark_leaks(documents, spark.createDataFrame(items, "item_id long, text string"))
+    assert sorted((r["doc_id"], r["item_id"], r["cover"]) for r in leaks.collect()) == [(1, 7, 1.0), (2, 8, 1.0)]
+    assert benchmark_leaks(documents.limit(0), leaks.select("item_id", "cover").withColumnRenamed("cover", "text").limit(0)).count() == 0
+
+
 def test_short_items_are_found_wherever_they_stand(spark):
     item = "what colour is the old lighthouse"
     documents = spark.createDataFrame([(i, "so " * i + item + " then") for i in range(12)], "doc_id long, text string")
