@@ -6,7 +6,8 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from tickframe.schemas import QUOTE_SCHEMA
-from tickframe.streaming.freshness import FEATURE_ROWS, add_dates, read_freshness, start_freshness_stream
+from tickframe.streaming import freshness
+from tickframe.streaming.freshness import FEATURE_ROWS, add_dates, add_files, read_freshness, start_freshness_stream
 from tickframe.streaming.quote_streams import run_until_idle
 
 
@@ -23,6 +24,25 @@ def test_revised_rows_equal_every_window_checked(known, delivered):
     assert revised == revised_rows(known, delivered)
 
 
+@given(st.sets(st.integers(0, 300)), st.lists(st.sets(st.integers(0, 400), min_size=1, max_size=80), min_size=1, max_size=12))
+def test_files_together_equal_one_after_the_other(known, files):
+    days, starts = np.array(sum(map(sorted, files), []), np.int32), np.cumsum([0, *map(len, files)])[:-1]
+    dates, latest, revised = add_files(np.array(sorted(known), np.int32), days, starts)
+    for i, delivered in enumerate(files):
+        assert revised[i] == revised_rows(known, delivered)
+        known = known | delivered
+        assert latest[i] == max(known)
+    assert dates.tolist() == sorted(known)
+
+
+def test_daily_files_do_not_read_the_history_again(monkeypatch):
+    seen = []
+    monkeypatch.setattr(freshness, "add_dates", lambda known, delivered: seen.append(len(known)) or add_dates(known, delivered))
+    days = np.array([*range(5000, 6000), 5990, *range(6000, 6100)], np.int32)
+    _, _, revised = add_files(np.arange(5000, dtype=np.int32), days, np.arange(len(days)))
+    assert seen == [10] and revised.sum() == 10
+
+
 def expected(rows):
     files = defaultdict(lambda: defaultdict(set))
     for name, ticker, date in rows:
