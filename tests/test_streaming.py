@@ -7,6 +7,7 @@ from tickframe.operators.curves import interpolate, segments
 from tickframe.plans.quote_features import feature_history
 from tickframe.plans.quote_ingest import split_quotes
 from tickframe.schemas import QUOTE_SCHEMA, RATE_REQUEST_SCHEMA, ZERO_CURVE_SCHEMA
+from tickframe.streaming import quote_streams
 from tickframe.streaming.quote_streams import (
     QuoteTables,
     clean_quotes,
@@ -128,6 +129,34 @@ def test_a_replayed_batch_changes_nothing(spark, scratch):
     _same(after, feature_history(spark.createDataFrame(rows, QUOTE_SCHEMA)))
 
 
+def _shuffles(df):
+    return df._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning")
+
+
+def _batches(spark, root):
+    """The made-up deliveries in three batches, the second one last."""
+    rows, days = made_up_deliveries()
+    tables, parts = QuoteTables(root), [[], [], []]
+    for r in rows:
+        parts[0 if _file_day(r) < days[60] else 2 if _file_day(r) < days[120] else 1].append(r)
+    for i, part in enumerate(parts):
+        feature_batch(spark, tables)(spark.createDataFrame(part, QUOTE_SCHEMA), i)
+    return spark.createDataFrame(rows, QUOTE_SCHEMA), tables
+
+
+def test_current_features_are_read_without_moving_rows(spark, scratch):
+    everything, tables = _batches(spark, scratch)
+    current = current_features(spark, tables)
+    assert _shuffles(current) == 0
+    _same(current, feature_history(everything))
+
+
+def test_repeats_are_collapsed_before_crowded_windows(spark, scratch, monkeypatch):
+    monkeypatch.setattr(quote_streams, "CROWDED_ROWS", 10)
+    everything, tables = _batches(spark, scratch)
+    _same(current_features(spark, tables), feature_history(everything))
+
+
 def test_quote_stream_reads_declared_columns(spark, scratch):
     rows, _ = made_up_deliveries()
     _deliver(spark, rows[:5], f"{scratch}/in", 0, lambda r: True)

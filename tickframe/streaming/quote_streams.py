@@ -12,13 +12,17 @@ Storage is merge-on-read, which needs no table format beyond Parquet:
   `tickframe.operators.series`). That rule does not depend on the order in
   which files arrive, so a late file, a re-sent correction or a replayed batch
   all give the same table.
-* `features/batch_id=N/` holds the feature rows micro-batch N recomputed; the
-  current feature table takes, per ticker and date, the row of the highest
-  batch. Only rows whose inputs changed are recomputed: for each ticker in the
-  batch, every row dated on or after its earliest delivered date, with the 60
-  rows before it as context.
-* `first_dates/batch_id=N/` records each ticker's earliest row date per batch,
-  so deciding whether the context is complete never scans the history.
+* `features/batch_id=N/` holds the feature rows micro-batch N recomputed: for
+  each ticker in the batch, every row dated on or after its earliest delivered
+  date, with the 60 rows before it as context. So a row is current unless a
+  later batch recomputed its ticker from that date or an earlier one on, and
+  the current feature table is a filter over the log that moves no rows.
+* `first_dates/batch_id=N/` records each ticker's earliest row date and number
+  of rows per batch, so deciding whether the context is complete never scans
+  the history.
+
+A batch costs about as much as the dates it spans, so a backlog is worked off
+fastest when its files arrive in the order of their dates, as daily files do.
 
 Each batch writes its own `batch_id` partition with dynamic partition
 overwrite, so a batch replayed after a failure replaces its earlier attempt
@@ -30,16 +34,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions import file_date, row_date
 from tickframe.operators.returns import ROLLING, add_return_features
-from tickframe.operators.series import latest_delivery, normalize_doubles
+from tickframe.operators.series import SERIES_CORE, latest_delivery, normalize_doubles
 from tickframe.operators.sizing import broadcast_if_small
-from tickframe.plans.quote_features import feature_table
+from tickframe.plans.quote_features import PANEL_EXTRAS, feature_table
 from tickframe.plans.quote_ingest import CLEAN_COLUMNS, quarantine_reason
 from tickframe.schemas import QUOTE_SCHEMA
 from tickframe.sources.csv_options import CSV_READ
@@ -51,6 +55,8 @@ from tickframe.session import shared_dir
 CONTEXT_DAYS = 120
 # The longest rolling window, in rows: the context a recomputed row needs.
 CONTEXT_ROWS = max(n for _, n in ROLLING.values())
+# A ticker with more delivered rows than this can only have them from repeats, which are then collapsed before its windows.
+CROWDED_ROWS = 1_000_000
 
 DELIVERY_COLUMNS = [f.name for f in QUOTE_SCHEMA.fields]
 DELIVERY_SCHEMA = T.StructType(
@@ -84,12 +90,11 @@ def read_quote_stream(spark: SparkSession, folder: str, max_files_per_trigger: i
 def _write_batch(df: DataFrame, path: str, batch_id: int) -> None:
     """Replaces partition batch_id=N of the log at `path` with `df`.
 
-    The rebalance hint lets adaptive execution size the files, so a batch of
-    many small delivery files does not become as many small log files.
+    Rows are written where they are: Spark reads many small delivery files in
+    one task, so they do not become as many small log files.
     """
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .hint("rebalance")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_id")
@@ -184,6 +189,7 @@ _FIRST_DATES_SCHEMA = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
         T.StructField("first_date", T.DateType()),
+        T.StructField("n_rows", T.LongType()),
         T.StructField("batch_id", T.LongType()),
     ]
 )
@@ -195,13 +201,13 @@ def _series_rows(df: DataFrame) -> DataFrame:
 
 
 def context_bounds(spark: SparkSession, tables: QuoteTables, batch_rows: DataFrame) -> DataFrame:
-    """Per ticker of the batch: from_date (its earliest delivered row date) and the first row date to read.
+    """Per ticker of the batch: from_date (its earliest delivered row date), the first row date to read, and its rows so far.
 
     `read_from` is from_date - CONTEXT_DAYS when that span holds at least
     CONTEXT_ROWS series rows before from_date, or when the ticker has no row
     before the span; otherwise NULL, meaning the ticker's whole history.
     """
-    changed = batch_rows.groupBy("ticker").agg(F.min("row_date").alias("from_date"))
+    changed = batch_rows.groupBy("ticker").agg(F.min("row_date").alias("from_date"), F.count("*").alias("batch_rows"))
     changed = broadcast_if_small(changed)
     horizon = F.date_sub(F.col("from_date"), CONTEXT_DAYS)
     # A literal lower bound reaches the Parquet scan, so row groups of older batches are skipped.
@@ -218,13 +224,14 @@ def context_bounds(spark: SparkSession, tables: QuoteTables, batch_rows: DataFra
     first = (
         _read_log(spark, tables.first_dates, _FIRST_DATES_SCHEMA)
         .groupBy("ticker")
-        .agg(F.min("first_date").alias("first_date"))
+        .agg(F.min("first_date").alias("first_date"), F.sum("n_rows").alias("earlier_rows"))
     )
     bounds = changed.join(in_span, "ticker", "left").join(first, "ticker", "left")
     complete = (F.coalesce(F.col("context_rows"), F.lit(0)) >= CONTEXT_ROWS) | (
         F.col("first_date").isNull() | (F.col("first_date") >= horizon)
     )
-    return bounds.select("ticker", "from_date", F.when(complete, horizon).alias("read_from"))
+    n_rows = F.col("batch_rows") + F.coalesce("earlier_rows", F.lit(0))
+    return bounds.select("ticker", "from_date", F.when(complete, horizon).alias("read_from"), n_rows.alias("n_rows"))
 
 
 def feature_batch(spark: SparkSession, tables: QuoteTables):
@@ -241,20 +248,22 @@ def feature_batch(spark: SparkSession, tables: QuoteTables):
         shared_dir(spark)
         # One row per ticker of the batch, used three times: computed once and checkpointed.
         bounds = broadcast_if_small(context_bounds(spark, tables, batch_rows).checkpoint())
-        lo, whole = bounds.agg(F.min("read_from"), F.max(F.col("read_from").isNull().cast("int"))).first()
+        lo, whole, most = bounds.agg(
+            F.min("read_from"), F.max(F.col("read_from").isNull().cast("int")), F.coalesce(F.max("n_rows"), F.lit(0))
+        ).first()
         history = _series_rows(deliveries(spark, tables))
         if lo is not None and not whole:
             history = history.where(F.col("row_date") >= F.lit(lo))
         rows = (
             history.join(bounds, "ticker")
             .where(F.col("read_from").isNull() | (F.col("row_date") >= F.col("read_from")))
-            .drop("reason", "batch_id", "read_from")
+            .select(*SERIES_CORE, *PANEL_EXTRAS, "row_date", "file_date")
         )
-        series = latest_delivery(rows.drop("from_date")).join(bounds.select("ticker", "from_date"), "ticker")
+        series = latest_delivery(rows, dedupe=most > CROWDED_ROWS).join(bounds.select("ticker", "from_date"), "ticker")
         featured = add_return_features(series)
         changed = feature_table(featured.where(F.col("row_date") >= F.col("from_date")))
         _write_batch(changed, tables.features, batch_id)
-        first = batch_rows.groupBy("ticker").agg(F.min("row_date").alias("first_date"))
+        first = batch_rows.groupBy("ticker").agg(F.min("row_date").alias("first_date"), F.count("*").alias("n_rows"))
         _write_batch(first, tables.first_dates, batch_id)
 
     return handle
@@ -279,11 +288,19 @@ def start_feature_stream(
 
 
 def current_features(spark: SparkSession, tables: QuoteTables) -> DataFrame:
-    """The feature table: per ticker and date, the row from the latest batch that computed it."""
+    """The feature table: per ticker and date, the row from the latest batch that computed it.
+
+    A batch recomputes a ticker from one date to its end, so all that a later batch replaced of an
+    earlier one lies on or after one date per ticker; only those dates are joined to the log.
+    """
+    shared_dir(spark)
     log = spark.read.parquet(tables.features)
-    cols = [c for c in log.columns if c != "batch_id"]
-    latest = log.groupBy("ticker", "date").agg(F.max_by(F.struct(*cols), "batch_id").alias("_row"))
-    return latest.select("_row.*")
+    spans = log.groupBy("ticker", "batch_id").agg(F.min("date").alias("first"), F.max("date").alias("last"))
+    later = Window.partitionBy("ticker").orderBy("batch_id").rowsBetween(1, Window.unboundedFollowing)
+    replaced = spans.withColumn("replaced_from", F.min("first").over(later)).where("replaced_from <= last")
+    replaced = broadcast_if_small(replaced.select("ticker", "batch_id", "replaced_from").checkpoint())
+    current = log.join(replaced, ["ticker", "batch_id"], "left").where("replaced_from IS NULL OR date < replaced_from")
+    return current.select(*[c for c in log.columns if c != "batch_id"])
 
 
 def run_until_idle(query: StreamingQuery, timeout_s: float | None = None) -> None:
