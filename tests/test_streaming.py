@@ -157,6 +157,13 @@ def test_repeats_are_collapsed_before_crowded_windows(spark, scratch, monkeypatc
     _same(current_features(spark, tables), feature_history(everything))
 
 
+def test_clean_quotes_move_each_row_once(spark, scratch):
+    everything, tables = _batches(spark, scratch)
+    clean = clean_quotes(spark, tables)
+    assert _shuffles(clean) == 1
+    _same(clean, split_quotes(everything)[0])
+
+
 def test_quote_stream_reads_declared_columns(spark, scratch):
     rows, _ = made_up_deliveries()
     _deliver(spark, rows[:5], f"{scratch}/in", 0, lambda r: True)

@@ -41,7 +41,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickframe.functions import file_date, row_date
 from tickframe.operators.returns import ROLLING, add_return_features
-from tickframe.operators.series import SERIES_CORE, latest_delivery, normalize_doubles
+from tickframe.operators.series import SERIES_CORE, latest_delivery, latest_rows, normalize_doubles
 from tickframe.operators.sizing import broadcast_if_small
 from tickframe.plans.quote_features import PANEL_EXTRAS, feature_table
 from tickframe.plans.quote_ingest import CLEAN_COLUMNS, quarantine_reason
@@ -149,7 +149,7 @@ def quarantine(spark: SparkSession, tables: QuoteTables) -> DataFrame:
 def clean_quotes(spark: SparkSession, tables: QuoteTables) -> DataFrame:
     """The clean quote table: one row per ticker and row date, the latest delivery winning."""
     keyed = deliveries(spark, tables).where(F.col("reason").isNull()).drop("reason", "batch_id")
-    series = latest_delivery(keyed)
+    series = latest_rows(keyed)
     renames = {"date": F.col("row_date"), "industry": F.col("industry_tag")}
     return series.select(*[renames.get(c, F.col(c)).alias(c) for c in CLEAN_COLUMNS])
 
