@@ -39,6 +39,7 @@ from tickframe.llm.components import connected_components
 from tickframe.llm.shingles import shingle_sets
 from tickframe.llm.stored import stored
 from tickframe.llm.workers import prepare_workers
+from tickframe.operators.sizing import broadcast_if_small
 
 TREES = 16
 DEPTH = 6
@@ -48,6 +49,8 @@ NEIGHBOURS = 3
 SHARED = 2
 # Classes that one task compares with as many others at a time.
 BLOCK = 512
+# Most ids, of 8 bytes, that are sent to every task to pick texts, so that the other texts need not move.
+PICKED = 8_000_000
 # Shingles in one matrix product.
 SLICE = 4096
 # Candidates this far below the bound in estimated similarity are not confirmed.
@@ -221,6 +224,12 @@ def _with_components(rows: DataFrame, found: DataFrame) -> DataFrame:
     return rows.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"), *others)
 
 
+def _picked(texts: DataFrame, ids: DataFrame, k: int) -> DataFrame:
+    """(doc_id, members) of the texts whose doc_id is in `ids`."""
+    picked = texts.join(broadcast_if_small(ids, max_rows=PICKED), "doc_id", "left_semi").select("doc_id", "text")
+    return picked.mapInArrow(partial(_sets, k=k), "doc_id long, members binary")
+
+
 def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for every document.
 
@@ -243,7 +252,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
     pairs = stored(pairs, "candidates")
 
     involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = stored(texts.join(involved, "doc_id", "left_semi").select("doc_id", "text").mapInArrow(partial(_sets, k=k), "doc_id long, members binary"), "sets")
+    sets = stored(_picked(texts, involved, k), "sets")
     confirm = partial(_confirmed, percent=percent)
     best = pairs.groupBy("b").agg(F.max(F.struct("share", F.xxhash64("a", "b").alias("h"), "a")).alias("best")).select(F.col("best.a").alias("a"), "b")
     links = stored(_beside(best, sets, "members").mapInArrow(confirm, "a long, b long"), "first_links")
@@ -267,8 +276,7 @@ def near_duplicates(documents: DataFrame, k: int = 5, percent: int = 80) -> Data
         likely = beside.mapInArrow(partial(_likely, least=percent / 100 - SLACK), "a long, b long")
         crowded = connected_components(likely).withColumnRenamed("component", "family")
     if not crowded.isEmpty():
-        crowd = texts.join(crowded.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_semi").select("doc_id", "text")
-        sets = stored(crowd.mapInArrow(partial(_sets, k=k), "doc_id long, members binary"), "crowded_sets")
+        sets = stored(_picked(texts, crowded.select(F.col("id").alias("doc_id")).distinct(), k), "crowded_sets")
         beside = block_pairs(crowded, ["family"], BLOCK, sets.withColumnRenamed("doc_id", "id"))
         more = beside.mapInArrow(partial(_linked, percent=percent), "a long, b long")
         found = connected_components(found.select(F.col("id").alias("a"), F.col("component").alias("b")).union(more))
